@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storyloom.session import maybe_broadcast
+from storyloom.session import maybe_broadcast, scratch_path
 
 
 def _digits(c: Column, n: int) -> Column:
@@ -202,7 +202,10 @@ def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "ran
     A single hot group (one news day can hold a large share of all rows)
     must not land in one task, so rows are range-partitioned on the group and
     the full order, numbered locally within each slice, and shifted by the
-    row counts of the earlier slices of the same group.
+    row counts of the earlier slices of the same group.  The numbered slices
+    are written once to the shared checkpoint folder, so the counts and the
+    local numbers come from the same slicing even though range bounds are
+    sampled.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -213,7 +216,10 @@ def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "ran
         "_local",
         F.row_number().over(Window.partitionBy("_slice", group).orderBy(*order)),
     )
-    counts = sliced.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_n"))
+    path = scratch_path(spark, "rank-slices")
+    local.write.parquet(path)
+    local = spark.read.parquet(path)
+    counts = local.groupBy("_slice", group).agg(F.max("_local").alias("_n"))
     offsets = counts.withColumn(
         "_offset",
         F.coalesce(

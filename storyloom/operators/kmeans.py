@@ -240,10 +240,11 @@ def prune_centroids(centroids: DataFrame, sizes: DataFrame, by: list[str],
     length.
     """
     w = Window.partitionBy(*by, "cluster").orderBy(F.desc("weight"), F.asc("term"))
-    joined = centroids.join(F.broadcast(sizes), by + ["cluster"])
+    joined = centroids.join(F.broadcast(sizes), by + ["cluster"]).withColumn(
+        "_pos", F.row_number().over(w)
+    )
     keep = (F.col("size") < 2) | (F.col("weight") ** 2 >= F.lit(factor) / F.col("size"))
-    top = F.row_number().over(w) == 1
-    kept = joined.where(keep | top).select(*by, "cluster", "term", "weight")
+    kept = joined.where(keep | (F.col("_pos") == 1)).select(*by, "cluster", "term", "weight")
     norms = kept.groupBy(*by, "cluster").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     return kept.join(F.broadcast(norms), by + ["cluster"]).select(
         *by, "cluster", "term", (F.col("weight") / F.col("norm")).alias("weight")
@@ -338,3 +339,48 @@ def kmeans(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[str] | None
             "kmeans-final",
         )
     return Clustering(assignments, centroids, clusters, done, converged)
+
+
+def dissimilar_seeds(xv: DataFrame, dv: DataFrame, k: int, max_similarity: float = 0.5,
+                     seed: int = 0) -> DataFrame:
+    """k starting articles that are unlike each other, for spherical k-means.
+
+    Candidates are the first 3k non-empty articles in a seeded hash order (a
+    bounded top-k).  A candidate whose cosine with an earlier candidate
+    exceeds ``max_similarity`` is set aside; the first k remaining ones are
+    kept, topped up from the set-aside ones in order when fewer remain.  Only
+    the candidates' vectors are compared, so the work is bounded by k, not by
+    the number of articles.  Returns (cluster, id).
+    """
+    order = F.xxhash64(F.col("id"), F.lit(seed))
+    cand = (
+        dv.where(F.col("nx") > 0)
+        .select("id", "nx", order.alias("h"))
+        .orderBy("h", "id")
+        .limit(3 * k)
+        .withColumn("pos", F.row_number().over(Window.orderBy("h", "id")))
+    )
+    cand = _materialize(cand, "seed-candidates")
+    cx = xv.select("id", "term", "weight").join(F.broadcast(cand.select("id", "pos", "nx")), "id")
+    a = cx.select(F.col("id").alias("a"), F.col("pos").alias("pa"), F.col("nx").alias("na"),
+                  "term", F.col("weight").alias("wa"))
+    b = cx.select(F.col("pos").alias("pb"), F.col("nx").alias("nb"), "term",
+                  F.col("weight").alias("wb"))
+    similar = (
+        a.join(b, "term")
+        .where(F.col("pa") > F.col("pb"))
+        .groupBy("a", "pb")
+        .agg((F.sum(F.col("wa") * F.col("wb")) / (F.sqrt(F.max("na")) * F.sqrt(F.max("nb"))))
+             .alias("cos"))
+        .where(F.col("cos") > max_similarity)
+        .select(F.col("a").alias("id"))
+        .distinct()
+        .withColumn("dropped", F.lit(1))
+    )
+    ranked = (
+        cand.join(similar, "id", "left")
+        .fillna(0, ["dropped"])
+        .withColumn("cluster", (F.row_number().over(Window.orderBy("dropped", "pos")) - 1)
+                    .cast("int"))
+    )
+    return ranked.where(F.col("cluster") < k).select("cluster", "id")

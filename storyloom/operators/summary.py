@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storyloom.operators.archive import rank_within
 from storyloom.session import maybe_broadcast
 
 # Decimals kept when ranking summed weights, so that sums that differ only by
@@ -114,14 +115,14 @@ def cluster_topic_labels(weights: DataFrame, assignments: DataFrame, n: int = 5,
 
 
 def rank_members(articles: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Rank the articles of each cluster newest first (date, then id)."""
-    w = Window.partitionBy("cluster").orderBy(F.desc("date"), F.desc("id"))
-    return (
-        articles.select("id", "date")
-        .join(assignments.select("id", "cluster"), "id")
-        .withColumn("rank", F.row_number().over(w).cast("int"))
-        .select("id", "cluster", "rank")
-    )
+    """Rank the articles of each cluster newest first (date, then id).
+
+    The rank is computed by range slices of each cluster (see
+    ``archive.rank_within``), so one very large cluster is spread over tasks.
+    """
+    joined = articles.select("id", "date").join(assignments.select("id", "cluster"), "id")
+    ranked = rank_within(joined, "cluster", [F.col("date").desc(), F.col("id").desc()])
+    return ranked.select("id", "cluster", "rank")
 
 
 def cluster_members(articles: DataFrame, assignments: DataFrame, cluster: int) -> DataFrame:
