@@ -1,21 +1,31 @@
 """Continuous preparation of daily periods while archive files arrive.
 
-The archive folder is read as a file stream.  Each row is prepared on its
-own (parse, clean, extract nouns against the static lexicon), so no state
-is kept between micro-batches, and a row that arrives after its day was
-first written simply lands in that day's partition.  Spark's file sink
-records every committed batch in the output's metadata log and the source
-offsets in the checkpoint, so a stopped and restarted job neither loses nor
-doubles a row: readers of the output folder see only committed files.
-Rows that cannot be parsed stream into the quarantine folder the same way.
+The archive folder is read as a file stream.  Every micro-batch is prepared
+with the same batch plan as ``prepare_corpus`` (parse, quarantine, clean,
+extract nouns against the static lexicon), so the stored result equals a
+batch run over all rows.  Noun extraction regroups words by article, an
+aggregation that a streaming append sink cannot hold without event-time
+state, and running the batch plan per micro-batch needs none: each row is
+complete within the batch it arrives in.
+
+Each micro-batch commits into its own folder ``batch=<id>`` below the
+output, partitioned there by grain and period start.  A row that arrives
+after its day was first written lands in a later batch folder under the same
+period, so reading the output gives the whole day.  Spark records the source
+offsets of a batch before running it; after a stop, the unfinished batch is
+run again with the same rows and the same id and overwrites its own folder,
+so no row is lost or doubled.  Quarantined rows are committed the same way.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storyloom.operators import archive as ar
 from storyloom.plans.prepare import prepared_articles
+from storyloom.sources import sinks
 from storyloom.sources.tables import ARCHIVE_SCHEMA
 
 
@@ -28,34 +38,42 @@ def read_archive_stream(spark: SparkSession, source_dir: str, file_glob: str | N
     return reader.parquet(source_dir)
 
 
+def batch_folder(batch_id: int) -> str:
+    """Name of the folder one micro-batch commits into."""
+    return f"batch={batch_id:012d}"
+
+
+def prepare_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, path: str,
+                  quarantine_path: str) -> None:
+    """Prepare one micro-batch; rerunning the same batch replaces its own output."""
+    batch = batch.persist()
+    try:
+        folder = batch_folder(batch_id)
+        sinks.write_quarantine(ar.quarantine_rows(batch), os.path.join(quarantine_path, folder))
+        sinks.write_periods(prepared_articles(batch, lexicon, "day"), os.path.join(path, folder))
+    finally:
+        batch.unpersist()
+
+
 def stream_prepare_daily(spark: SparkSession, source_dir: str, lexicon: DataFrame, path: str,
                          quarantine_path: str, checkpoint: str, file_glob: str | None = None,
                          max_files: int = 1, until_idle: bool = True):
     """Prepare arriving archive rows into daily periods under ``path``.
 
     With ``until_idle`` the job processes everything available (in batches
-    of ``max_files`` files) and stops; otherwise the started queries are
-    returned and keep running.
+    of ``max_files`` files) and stops; otherwise the started query is
+    returned and keeps running.
     """
     raw = read_archive_stream(spark, source_dir, file_glob, max_files)
-    articles = prepared_articles(raw, lexicon, "day")
     writer = (
-        articles.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint.rstrip("/") + "/articles")
-        .partitionBy("grain", "period_start")
-        .outputMode("append")
-    )
-    bad = (
-        ar.quarantine_rows(raw)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint.rstrip("/") + "/quarantine")
-        .outputMode("append")
+        raw.writeStream.foreachBatch(
+            lambda batch, batch_id: prepare_batch(batch, batch_id, lexicon, path, quarantine_path)
+        )
+        .option("checkpointLocation", checkpoint)
     )
     if until_idle:
         writer = writer.trigger(availableNow=True)
-        bad = bad.trigger(availableNow=True)
-    queries = [writer.start(path), bad.start(quarantine_path)]
+    query = writer.start()
     if until_idle:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+        query.awaitTermination()
+    return query
