@@ -20,6 +20,11 @@ from storyloom.session import maybe_broadcast, scratch_path
 
 OVERSAMPLE = 20
 ITERATIONS = 30
+# Iteration stops once the leading eigenvalues of the Gram matrix of the new
+# block, which converge to the fourth powers of the singular values, change
+# by less than this relative amount; their error is the square of the error
+# of the subspace, so this leaves the coordinates accurate to about 1e-6.
+TOLERANCE = 1e-12
 
 
 def _small(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
@@ -61,7 +66,8 @@ def _times_small(block: DataFrame, key: str, small: DataFrame) -> DataFrame:
 
 
 def pca(x: DataFrame, docs: DataFrame, n_components: int = 3, seed: int = 0,
-        oversample: int = OVERSAMPLE, iterations: int = ITERATIONS):
+        oversample: int = OVERSAMPLE, iterations: int = ITERATIONS,
+        tolerance: float = TOLERANCE):
     """Top principal components of the centered vectors.
 
     ``x`` is (id, term, weight); ``docs`` (id) lists every article, empty
@@ -110,17 +116,24 @@ def pca(x: DataFrame, docs: DataFrame, n_components: int = 3, seed: int = 0,
             .select("term", "j", (F.col("xty") - F.col("mu") * F.col("sy")).alias("v"))
         )
 
-    def orthonormal(z: DataFrame) -> DataFrame:
+    def orthonormal(z: DataFrame):
         g = _gram(z, "term")
         vals, vecs = np.linalg.eigh(g)
         keep = vals > vals.max() * 1e-14 if vals.size else vals > 0
         inv = vecs[:, keep] / np.sqrt(vals[keep])
-        return _save(_times_small(z, "term", _small(spark, inv)), "pca-q")
+        leading = np.sort(vals)[::-1][:n_components]
+        return _save(_times_small(z, "term", _small(spark, inv)), "pca-q"), leading
 
-    q = orthonormal(_save(q, "pca-q0"))
+    q, _ = orthonormal(_save(q, "pca-q0"))
+    previous = None
     for _ in range(iterations):
         y = _save(times_q(q), "pca-y")
-        q = orthonormal(times_y(y))
+        q, leading = orthonormal(times_y(y))
+        if previous is not None and len(previous) == len(leading) and np.all(
+            np.abs(leading - previous) <= tolerance * max(float(leading[0]), 1e-300)
+        ):
+            break
+        previous = leading
     y = _save(times_q(q), "pca-y")
     cov = _gram(y, "id") / max(n - 1, 1)
     vals, vecs = np.linalg.eigh(cov)
