@@ -89,25 +89,42 @@ def prepare_vectors(x: DataFrame, docs: DataFrame, by: list[str]) -> tuple[DataF
     return xv, dv
 
 
-def first_seeds(dv: DataFrame, k, by: list[str], order: Column | None = None) -> DataFrame:
+def first_seeds(dv: DataFrame, k, by: list[str], order: Column | None = None,
+                max_k: int | None = None) -> DataFrame:
     """Seed articles: per group, the first ``k`` non-empty articles.
 
     ``k`` is an int or the name of a per-group column of ``dv``; ``order``
     defaults to the article id, ties broken by id.  Returns
-    (by..., id, cluster) with clusters numbered from 0 in that order.  The
-    per-group limit is applied before the shuffle, so a large group costs at
-    most k rows per task.
+    (by..., id, cluster) with clusters numbered from 0 in that order.
+    Without groups the seeds are a bounded top-k (each task keeps its first
+    k rows), so the article list is never sorted in one task.  With groups,
+    the rank filter against a constant (``k``, or ``max_k``, an upper bound of
+    the per-group column) lets Spark cut every group to that many rows in
+    each task before the shuffle, so a large group costs at most k rows per
+    task.
     """
     order = order if order is not None else F.col("id")
+    nonempty = dv.where(F.col("nx") > 0)
+    if not by:
+        if not isinstance(k, int):
+            raise ValueError("without groups, k must be an int")
+        top = nonempty.select("id", order.alias("_order")).orderBy("_order", "id").limit(k)
+        return top.select(
+            "id",
+            (F.row_number().over(Window.orderBy("_order", "id")) - 1).cast("int").alias("cluster"),
+        )
     limit = F.col(k) if isinstance(k, str) else F.lit(int(k))
     extra = [k] if isinstance(k, str) else []
-    w = Window.partitionBy(*by).orderBy("_order", "id") if by else Window.orderBy("_order", "id")
-    return (
-        dv.where(F.col("nx") > 0)
-        .select(*by, "id", *extra, order.alias("_order"))
-        .withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") <= limit)
-        .select(*by, "id", (F.col("_rank") - 1).cast("int").alias("cluster"))
+    bound = F.lit(int(k if isinstance(k, int) else max_k)) if (
+        isinstance(k, int) or max_k is not None) else None
+    w = Window.partitionBy(*by).orderBy("_order", "id")
+    ranked = nonempty.select(*by, "id", *extra, order.alias("_order")).withColumn(
+        "_rank", F.row_number().over(w)
+    )
+    if bound is not None:
+        ranked = ranked.where(F.col("_rank") <= bound)
+    return ranked.where(F.col("_rank") <= limit).select(
+        *by, "id", (F.col("_rank") - 1).cast("int").alias("cluster")
     )
 
 

@@ -494,7 +494,7 @@ def daily_story_clusters(spark: SparkSession, folder: str) -> DataFrame:
     per_day = arts.groupBy("day").agg(
         F.least(F.count(F.lit(1)), F.lit(N_CLUSTERS)).alias("k")
     )
-    seeds = km.first_seeds(dv.join(F.broadcast(per_day), "day"), "k", ["day"])
+    seeds = km.first_seeds(dv.join(F.broadcast(per_day), "day"), "k", ["day"], max_k=N_CLUSTERS)
     clustering = km.kmeans(xv, dv, seeds, ["day"], km.EUCLIDEAN, MAX_ROUNDS)
     keywords = su.cluster_keywords(counts, clustering.assignments, 5, by=["day"])
     return clustering.assignments.join(keywords, ["day", "cluster"], "left").select(
@@ -512,7 +512,7 @@ def _sweep(spark: SparkSession, folder: str, metric: str, max_iter: int) -> Data
     runs = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
     x = corpus.xv.select(runs, "id", "term", "weight")
     xv, dv = km.prepare_vectors(x, corpus.dv.select(runs, "id"), ["k"])
-    seeds = km.first_seeds(dv, "k", ["k"], order=F.xxhash64(F.col("id"), F.lit(7)))
+    seeds = km.first_seeds(dv, "k", ["k"], order=F.xxhash64(F.col("id"), F.lit(7)), max_k=max(ks))
     clustering = km.kmeans(xv, dv, seeds, ["k"], metric, max_iter)
     a = clustering.assignments
     if metric == km.EUCLIDEAN:
