@@ -9,8 +9,8 @@ together in one plan, one round at a time.  A round is
    article appear there; every other cluster is at the same distance from
    the article as from the origin, so the best of them is the first cluster,
    in a per-group order of centroid norms, that the article does not share a
-   term with.  Distances are rounded to 1e-9 and ties go to the lowest
-   cluster number.
+   term with.  Squared distances (cosine distances for the spherical kind)
+   are rounded to 1e-9 and ties go to the lowest cluster number.
 2. *update*: sum the members' weights by (cluster, term) with a map-side
    combine.  Euclidean centroids are divided by the member count (empty
    articles included); spherical ones are scaled to unit length and may be
@@ -27,18 +27,27 @@ article changes cluster, or after ``max_iter`` rounds.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from storyloom.session import BROADCAST_ROW_LIMIT, attach_row, fits_broadcast, scratch_path
 
+# The in-task clustering runs in Python workers; ship it by value so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EUCLIDEAN = "euclidean"
 COSINE = "cosine"
 
-# Distances closer than this are ties; the lower cluster number wins.
+# Ranking keys (squared Euclidean or cosine distances) rounded to this many
+# decimals are ties; the lower cluster number wins.
 TIE_DECIMALS = 9
 
 
@@ -114,7 +123,7 @@ def first_seeds(dv: DataFrame, k, by: list[str], order: Column | None = None,
             (F.row_number().over(Window.orderBy("_order", "id")) - 1).cast("int").alias("cluster"),
         )
     limit = F.col(k) if isinstance(k, str) else F.lit(int(k))
-    extra = [k] if isinstance(k, str) else []
+    extra = [k] if isinstance(k, str) and k not in by else []
     bound = F.lit(int(k if isinstance(k, int) else max_k)) if (
         isinstance(k, int) or max_k is not None) else None
     w = Window.partitionBy(*by).orderBy("_order", "id")
@@ -160,6 +169,20 @@ def _distance(metric: str, nx: Column, nc: Column, dot: Column) -> Column:
     ).otherwise(F.lit(1.0))
 
 
+def _tie_key(metric: str, nx: Column, nc: Column, dot: Column) -> Column:
+    """What candidates are ranked by, rounded so that near-equal ones tie.
+
+    Euclidean candidates are ranked by squared distance: the square root of
+    the expanded form would turn rounding noise of 1e-16 into 1e-8 and break
+    exact ties, such as two seeds with the same vector.
+    """
+    if metric == EUCLIDEAN:
+        key = F.greatest(F.lit(0.0), nx + nc - F.lit(2.0) * dot)
+    else:
+        key = _distance(metric, nx, nc, dot)
+    return F.round(key, TIE_DECIMALS)
+
+
 def _free_order(stats: DataFrame, metric: str, by: list[str]) -> DataFrame:
     """Per group: clusters sorted by distance to an article sharing no term.
 
@@ -171,7 +194,8 @@ def _free_order(stats: DataFrame, metric: str, by: list[str]) -> DataFrame:
 
     def entry(nx):
         d = _distance(metric, nx, F.col("nc"), zero)
-        return F.struct(F.round(d, TIE_DECIMALS).alias("rd"), F.col("cluster"), d.alias("d"))
+        rd = _tie_key(metric, nx, F.col("nc"), zero)
+        return F.struct(rd.alias("rd"), F.col("cluster"), d.alias("d"))
 
     aggs = [
         F.array_sort(F.collect_list(entry(one))).alias("order1"),
@@ -200,7 +224,11 @@ def assign(xv: DataFrame, dv: DataFrame, centroids: DataFrame, clusters: DataFra
     cand = dots.join(F.broadcast(stats), by + ["cluster"]).select(
         *keys,
         "cluster",
-        F.struct(F.round(d, TIE_DECIMALS).alias("rd"), F.col("cluster"), d.alias("d")).alias("c"),
+        F.struct(
+            _tie_key(metric, F.col("nx"), F.col("nc"), F.col("dot")).alias("rd"),
+            F.col("cluster"),
+            d.alias("d"),
+        ).alias("c"),
     )
     per_article = cand.groupBy(*keys).agg(
         F.min("c").alias("best"), F.collect_list("cluster").alias("shared")
@@ -300,7 +328,7 @@ def seed_centroids(xv: DataFrame, seeds: DataFrame, by: list[str]) -> DataFrame:
     return xv.join(seeds, by + ["id"]).select(*by, "cluster", "term", "weight")
 
 
-def _materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared checkpoint folder and
     read it back: one job per round, and a plan that does not grow."""
     spark = df.sparkSession
@@ -321,8 +349,8 @@ def kmeans(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[str] | None
     """
     by = list(by or [])
     keys = by + ["id"]
-    clusters = _materialize(seeds.select(*by, "cluster").distinct(), "kmeans-clusters")
-    centroids = _materialize(seed_centroids(xv, seeds, by), "kmeans-centroids")
+    clusters = materialize(seeds.select(*by, "cluster").distinct(), "kmeans-clusters")
+    centroids = materialize(seed_centroids(xv, seeds, by), "kmeans-centroids")
     small = centroids_fit(xv, clusters.count())
     previous = None
     limit = rounds if rounds is not None else max_iter
@@ -338,7 +366,7 @@ def kmeans(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[str] | None
                 *keys, "cluster", "distance",
                 (F.col("_before").isNull() | (F.col("_before") != F.col("cluster"))).alias("moved"),
             )
-        current = _materialize(current, "kmeans-assign")
+        current = materialize(current, "kmeans-assign")
         done += 1
         previous = current
         if current.where("moved").limit(1).count() == 0:
@@ -346,12 +374,12 @@ def kmeans(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[str] | None
             break
         if rounds is not None and done >= limit:
             break
-        centroids = _materialize(
+        centroids = materialize(
             update(xv, current, centroids, clusters, by, metric, prune), "kmeans-centroids"
         )
     assignments = previous.drop("moved")
     if not converged and rounds is None:
-        assignments = _materialize(
+        assignments = materialize(
             own_distances(xv, dv, assignments, centroids, clusters, by, metric, small),
             "kmeans-final",
         )
@@ -377,7 +405,7 @@ def dissimilar_seeds(xv: DataFrame, dv: DataFrame, k: int, max_similarity: float
         .limit(3 * k)
         .withColumn("pos", F.row_number().over(Window.orderBy("h", "id")))
     )
-    cand = _materialize(cand, "seed-candidates")
+    cand = materialize(cand, "seed-candidates")
     cx = xv.select("id", "term", "weight").join(F.broadcast(cand.select("id", "pos", "nx")), "id")
     a = cx.select(F.col("id").alias("a"), F.col("pos").alias("pa"), F.col("nx").alias("na"),
                   "term", F.col("weight").alias("wa"))
@@ -401,3 +429,134 @@ def dissimilar_seeds(xv: DataFrame, dv: DataFrame, k: int, max_similarity: float
                     .cast("int"))
     )
     return ranked.where(F.col("cluster") < k).select("cluster", "id")
+
+
+# Groups whose dense matrix (articles x distinct terms) has at most this many
+# cells are clustered inside one task; larger ones run as distributed rounds.
+IN_TASK_CELLS = 4_000_000
+
+
+def _lloyd_group(pdf: pd.DataFrame, by: list[str], metric: str, max_iter: int) -> pd.DataFrame:
+    """K-means of one small group, same rules as the distributed rounds.
+
+    ``pdf`` holds (by..., id, seed, term, weight) with one row per nonzero
+    weight and one row with a null term for each empty article; ``seed`` is
+    the starting cluster of a seed article and null elsewhere.
+    """
+    arts = pdf.drop_duplicates("id").sort_values("id")
+    ids = arts["id"].to_numpy()
+    row_of = pd.Index(ids)
+    nz = pdf[pdf["term"].notna()]
+    codes, _ = pd.factorize(nz["term"])
+    x = np.zeros((len(ids), max(len(set(codes)), 1)))
+    np.add.at(x, (row_of.get_indexer(nz["id"]), codes), nz["weight"].to_numpy())
+    nx = (x * x).sum(axis=1)
+    seeds = arts[arts["seed"].notna()].sort_values("seed")
+    labels_of_seed = seeds["seed"].astype(int).to_numpy()
+    # A group of empty articles only has no seed; its one cluster is the origin.
+    centroids = np.zeros((labels_of_seed.max() + 1 if len(seeds) else 1, x.shape[1]))
+    centroids[labels_of_seed] = x[row_of.get_indexer(seeds["id"])]
+    labels = None
+    for _ in range(max_iter):
+        nc = (centroids * centroids).sum(axis=1)
+        dot = x @ centroids.T
+        if metric == EUCLIDEAN:
+            squared = np.maximum(0.0, nx[:, None] + nc[None, :] - 2.0 * dot)
+            d = np.sqrt(squared)
+            rounded = np.round(squared, TIE_DECIMALS)
+        else:
+            both = (nx[:, None] > 0) & (nc[None, :] > 0)
+            denom = np.where(both, np.sqrt(nx)[:, None] * np.sqrt(nc)[None, :], 1.0)
+            d = np.where(both, 1.0 - dot / denom, 1.0)
+            rounded = np.round(d, TIE_DECIMALS)
+        new = rounded.argmin(axis=1)
+        dist = d[np.arange(len(ids)), new]
+        if labels is not None and np.array_equal(new, labels):
+            break
+        labels = new
+        for c in range(len(centroids)):
+            members = x[labels == c]
+            if len(members) == 0:
+                continue
+            if metric == EUCLIDEAN:
+                centroids[c] = members.mean(axis=0)
+            else:
+                s = members.sum(axis=0)
+                norm = np.sqrt((s * s).sum())
+                if norm > 0:
+                    centroids[c] = s / norm
+    if metric == EUCLIDEAN:
+        # Measured directly, this avoids the cancellation of the expanded form.
+        dist = np.sqrt(((x - centroids[labels]) ** 2).sum(axis=1))
+    out = arts[by + ["id"]].copy()
+    out["cluster"] = labels.astype("int32")
+    out["distance"] = dist
+    return out
+
+
+def kmeans_in_groups(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[str],
+                     metric: str = EUCLIDEAN, max_iter: int = 300,
+                     max_cells: int = IN_TASK_CELLS) -> DataFrame:
+    """K-means in every group, small groups in one task each, large ones in rounds.
+
+    The size of each group (articles times distinct terms) is counted first.
+    A group within ``max_cells`` is sent to one task and clustered there with
+    NumPy, which replaces hundreds of distributed rounds for the many small
+    groups (ordinary days, say); a larger group, such as a hot day, runs the
+    distributed rounds of ``kmeans``.  Both follow the same rules from the
+    same seeds.  Returns (by..., id, cluster, distance).
+    """
+    if not by:
+        raise ValueError("kmeans_in_groups needs group columns")
+    keys = by + ["id"]
+    n = dv.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    t = xv.select(*by, "term").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("t"))
+    sizes = materialize(
+        n.join(t, by, "left").fillna(0, ["t"]).select(
+            *by, (F.col("n") * F.greatest(F.col("t"), F.lit(1))).alias("cells")
+        ),
+        "kmeans-group-sizes",
+    )
+    # A group with no seed holds empty articles only: its one cluster is the
+    # origin, at distance 0 from every member, on either path.
+    seeded = seeds.select(*by).distinct().withColumn("seeded", F.lit(True))
+    sizes = materialize(
+        sizes.join(maybe_broadcast_groups(seeded), by, "left").fillna(False, ["seeded"]),
+        "kmeans-group-kinds",
+    )
+    small = sizes.where(F.col("seeded") & (F.col("cells") <= max_cells)).select(*by)
+    large = sizes.where(F.col("seeded") & (F.col("cells") > max_cells)).select(*by)
+    unseeded = sizes.where(~F.col("seeded")).select(*by)
+    seed_of = seeds.select(*keys, F.col("cluster").cast("double").alias("seed"))
+    rows = (
+        dv.select(*keys)
+        .join(maybe_broadcast_groups(small), by, "left_semi")
+        .join(seed_of, keys, "left")
+        .join(xv.select(*keys, "term", "weight"), keys, "left")
+    )
+    fields = {f.name: f for f in dv.schema.fields}
+    schema = T.StructType(
+        [fields[b] for b in by]
+        + [T.StructField("id", T.LongType()), T.StructField("cluster", T.IntegerType()),
+           T.StructField("distance", T.DoubleType())]
+    )
+    result = rows.groupBy(*by).applyInPandas(
+        lambda pdf: _lloyd_group(pdf, by, metric, max_iter), schema
+    )
+    if unseeded.limit(1).count() > 0:
+        empty = dv.join(maybe_broadcast_groups(unseeded), by, "left_semi").select(
+            *by, "id", F.lit(0).cast("int").alias("cluster"), F.lit(0.0).alias("distance")
+        )
+        result = result.unionByName(empty)
+    if large.limit(1).count() > 0:
+        lx = xv.join(maybe_broadcast_groups(large), by, "left_semi")
+        ld = dv.join(maybe_broadcast_groups(large), by, "left_semi")
+        ls = seeds.join(maybe_broadcast_groups(large), by, "left_semi")
+        big = kmeans(lx, ld, ls, by, metric, max_iter).assignments
+        result = result.unionByName(big.select(*by, "id", "cluster", "distance"))
+    return result
+
+
+def maybe_broadcast_groups(groups: DataFrame) -> DataFrame:
+    """Broadcast a table of group keys when a row count shows it fits."""
+    return F.broadcast(groups) if fits_broadcast(groups) else groups

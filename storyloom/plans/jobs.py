@@ -494,10 +494,12 @@ def daily_story_clusters(spark: SparkSession, folder: str) -> DataFrame:
     per_day = arts.groupBy("day").agg(
         F.least(F.count(F.lit(1)), F.lit(N_CLUSTERS)).alias("k")
     )
-    seeds = km.first_seeds(dv.join(F.broadcast(per_day), "day"), "k", ["day"], max_k=N_CLUSTERS)
-    clustering = km.kmeans(xv, dv, seeds, ["day"], km.EUCLIDEAN, MAX_ROUNDS)
-    keywords = su.cluster_keywords(counts, clustering.assignments, 5, by=["day"])
-    return clustering.assignments.join(keywords, ["day", "cluster"], "left").select(
+    seeds = km.first_seeds(dv.join(km.maybe_broadcast_groups(per_day), "day"), "k", ["day"],
+                           max_k=N_CLUSTERS)
+    assignments = km.kmeans_in_groups(xv, dv, seeds, ["day"], km.EUCLIDEAN, MAX_ROUNDS)
+    assignments = km.materialize(assignments, "daily-story-assignments")
+    keywords = su.cluster_keywords(counts, assignments, 5, by=["day"])
+    return assignments.join(keywords, ["day", "cluster"], "left").select(
         "id", "day", "cluster", "distance", "keywords"
     )
 
@@ -513,8 +515,8 @@ def _sweep(spark: SparkSession, folder: str, metric: str, max_iter: int) -> Data
     x = corpus.xv.select(runs, "id", "term", "weight")
     xv, dv = km.prepare_vectors(x, corpus.dv.select(runs, "id"), ["k"])
     seeds = km.first_seeds(dv, "k", ["k"], order=F.xxhash64(F.col("id"), F.lit(7)), max_k=max(ks))
-    clustering = km.kmeans(xv, dv, seeds, ["k"], metric, max_iter)
-    a = clustering.assignments
+    a = km.materialize(km.kmeans_in_groups(xv, dv, seeds, ["k"], metric, max_iter),
+                       "sweep-assignments")
     if metric == km.EUCLIDEAN:
         loss = F.sum(F.col("distance") ** 2)
     else:
