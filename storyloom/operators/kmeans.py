@@ -60,13 +60,15 @@ class Clustering:
     clusters:    (by..., cluster) - every cluster that was seeded.
     rounds:      number of assignment rounds run.
     converged:   True when the last round moved no article.
+
+    Only the assignments are known for groups clustered inside a task.
     """
 
     assignments: DataFrame
-    centroids: DataFrame
-    clusters: DataFrame
-    rounds: int
-    converged: bool
+    centroids: DataFrame | None = None
+    clusters: DataFrame | None = None
+    rounds: int | None = None
+    converged: bool | None = None
 
 
 def _parts(df: DataFrame) -> int:

@@ -98,10 +98,26 @@ def day_corpus(spark: SparkSession, folder: str, day="2020-05-01",
 def cluster_fixed_seeds(corpus: Corpus, k: int = 20, metric: str = km.EUCLIDEAN,
                         max_iter: int = 300, rounds: int | None = None,
                         prune: float | None = None, seeds: DataFrame | None = None) -> km.Clustering:
-    """K-means from the k non-empty articles with the smallest ids."""
+    """K-means from the k non-empty articles with the smallest ids.
+
+    A plain run (no fixed number of rounds, no pruning) goes through the
+    size check of ``kmeans_in_groups``: a corpus small enough is clustered in
+    one task, a larger one in distributed rounds, with the same result.
+    """
     seeds = seeds if seeds is not None else km.first_seeds(corpus.dv, k, [])
-    return km.kmeans(corpus.xv, corpus.dv, seeds, [], metric=metric, max_iter=max_iter,
-                     rounds=rounds, prune=prune)
+    if rounds is not None or prune is not None:
+        return km.kmeans(corpus.xv, corpus.dv, seeds, [], metric=metric, max_iter=max_iter,
+                         rounds=rounds, prune=prune)
+    one = "_corpus"
+    assignments = km.kmeans_in_groups(
+        corpus.xv.withColumn(one, F.lit(0)),
+        corpus.dv.withColumn(one, F.lit(0)),
+        seeds.withColumn(one, F.lit(0)),
+        [one],
+        metric,
+        max_iter,
+    ).drop(one)
+    return km.Clustering(km.materialize(assignments, "kmeans-assignments"))
 
 
 def summarize(corpus: Corpus, clustering: km.Clustering, n_words: int = 5) -> DataFrame:
