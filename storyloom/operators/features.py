@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storyloom.functions import text as tx
 from storyloom.operators.archive import rank_within
-from storyloom.session import maybe_broadcast
+from storyloom.session import attach_row, maybe_broadcast
 
 
 def by_article(df: DataFrame, key: str = "id") -> DataFrame:
@@ -96,7 +96,7 @@ def document_frequency(counts: DataFrame, n_docs: DataFrame, key: str = "id") ->
     empty ones included.
     """
     dfreq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return dfreq.join(F.broadcast(n_docs), how="cross").select(
+    return attach_row(dfreq, n_docs).select(
         "term",
         "df",
         (F.log((F.lit(1.0) + F.col("N")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)).alias("idf"),
