@@ -12,12 +12,20 @@ covariance (Rayleigh-Ritz).
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark import StorageLevel, cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyloom.session import maybe_broadcast, scratch_path
 
+# The partial Gram sums run in Python workers; ship them by value so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OVERSAMPLE = 20
 ITERATIONS = 30
 # Iteration stops once the leading eigenvalues of the Gram matrix of the new
@@ -27,12 +35,6 @@ ITERATIONS = 30
 TOLERANCE = 1e-12
 
 
-def _small(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
-    rows = [(int(i), int(j), float(matrix[i, j])) for i in range(matrix.shape[0])
-            for j in range(matrix.shape[1])]
-    return spark.createDataFrame(rows, "i int, j int, v double")
-
-
 def _save(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
@@ -40,31 +42,64 @@ def _save(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _gram(block: DataFrame, key: str) -> np.ndarray:
-    """B^T B of a long block (key, j, v) as a NumPy matrix (p x p)."""
-    pairs = (
-        block.alias("a")
-        .join(block.alias("b"), key)
-        .groupBy(F.col("a.j").alias("i"), F.col("b.j").alias("j"))
-        .agg(F.sum(F.col("a.v") * F.col("b.v")).alias("v"))
-        .collect()
-    )
-    p = 1 + max([max(r["i"], r["j"]) for r in pairs] or [0])
-    g = np.zeros((p, p))
-    for r in pairs:
-        g[r["i"], r["j"]] = r["v"]
-    return g
-
-
-def _times_small(block: DataFrame, key: str, small: DataFrame) -> DataFrame:
-    """block (key, i, v) times a small matrix (i, j, v): (key, j, v)."""
-    return (
-        block.join(F.broadcast(small.withColumnRenamed("v", "s")), block["j"] == small["i"])
-        .groupBy(key, small["j"])
-        .agg(F.sum(F.col("v") * F.col("s")).alias("v"))
+def _wide(block: DataFrame, key: str) -> DataFrame:
+    """A long block (key, j, v) as one array per key: (key, vec).
+
+    Every key has exactly one value per column j, so each group holds p
+    values however large the block is.
+    """
+    return block.groupBy(key).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("j", "v"))), lambda e: e["v"])
+        .alias("vec")
     )
 
 
+def _gram(block: DataFrame, key: str) -> np.ndarray:
+    """B^T B of a long block (key, j, v) as a NumPy matrix (p x p).
+
+    Each task adds up the outer products of its rows with NumPy and emits
+    one p x p partial sum; only those partial sums reach the driver.
+    """
+    wide = _wide(block, key).select("vec")
+
+    def partial(frames):
+        total = None
+        for frame in frames:
+            if len(frame) == 0:
+                continue
+            m = np.array(frame["vec"].tolist(), dtype=float)
+            g = m.T @ m
+            total = g if total is None else total + g
+        if total is not None:
+            yield pd.DataFrame({"p": [total.shape[0]], "g": [total.ravel().tolist()]})
+
+    parts = wide.mapInPandas(partial, "p int, g array<double>").collect()
+    if not parts:
+        return np.zeros((0, 0))
+    size = parts[0]["p"]
+    return sum(np.array(r["g"]).reshape(size, size) for r in parts)
+
+
+def _times_small(block: DataFrame, key: str, matrix: np.ndarray) -> DataFrame:
+    """block (key, i, v) times a small matrix: (key, j, v).
+
+    Each row's p values are multiplied by the matrix in Arrow batches with
+    NumPy; the matrix travels inside the function, so there is no join.
+    """
+    m = np.asarray(matrix, dtype=float)
+
+    @F.pandas_udf("array<double>")
+    def times(vec: pd.Series) -> pd.Series:
+        if len(vec) == 0:
+            return pd.Series([], dtype=object)
+        out = np.stack(vec.to_numpy()) @ m
+        return pd.Series(list(out))
+
+    return _wide(block, key).select(
+        key, F.posexplode(times(F.col("vec"))).alias("j", "v")
+    ).withColumn("j", F.col("j").cast("int"))
+
+
 def pca(x: DataFrame, docs: DataFrame, n_components: int = 3, seed: int = 0,
         oversample: int = OVERSAMPLE, iterations: int = ITERATIONS,
         tolerance: float = TOLERANCE):
@@ -77,7 +112,6 @@ def pca(x: DataFrame, docs: DataFrame, n_components: int = 3, seed: int = 0,
     sample variance over all dimensions.  Each component's sign makes its
     loading of largest absolute value positive (ties: term ascending).
     """
-    spark = x.sparkSession
     n = docs.count()
     p = n_components + oversample
     mean = x.groupBy("term").agg((F.sum("weight") / F.lit(float(n))).alias("mu"))
@@ -117,12 +151,15 @@ def pca(x: DataFrame, docs: DataFrame, n_components: int = 3, seed: int = 0,
         )
 
     def orthonormal(z: DataFrame):
+        z = z.persist(StorageLevel.MEMORY_AND_DISK)
         g = _gram(z, "term")
         vals, vecs = np.linalg.eigh(g)
         keep = vals > vals.max() * 1e-14 if vals.size else vals > 0
         inv = vecs[:, keep] / np.sqrt(vals[keep])
         leading = np.sort(vals)[::-1][:n_components]
-        return _save(_times_small(z, "term", _small(spark, inv)), "pca-q"), leading
+        q_next = _save(_times_small(z, "term", inv), "pca-q")
+        z.unpersist()
+        return q_next, leading
 
     q, _ = orthonormal(_save(q, "pca-q0"))
     previous = None
@@ -140,7 +177,7 @@ def pca(x: DataFrame, docs: DataFrame, n_components: int = 3, seed: int = 0,
     order = np.argsort(vals)[::-1][:n_components]
     top = vecs[:, order]
     variances = [float(v) for v in vals[order]]
-    loadings = _times_small(q, "term", _small(spark, top))
+    loadings = _times_small(q, "term", top)
     signs = (
         loadings.groupBy("j")
         .agg(F.min(F.struct((-F.round(F.abs("v"), 12)).alias("a"), F.col("term"), F.col("v")))
@@ -152,7 +189,7 @@ def pca(x: DataFrame, docs: DataFrame, n_components: int = 3, seed: int = 0,
     for r in signs:
         flip[r["j"]] = r["sign"]
     rotation = top * flip[None, :]
-    coords = _times_small(y, "id", _small(spark, rotation)).select(
+    coords = _times_small(y, "id", rotation).select(
         "id", (F.col("j") + 1).cast("int").alias("component"), "v"
     )
     total = (
