@@ -131,14 +131,22 @@ def fallback_to_title(content: Column, title: Column) -> Column:
     ).otherwise(content)
 
 
-def clean_text(data: Column, title: Column, legacy: bool = False) -> Column:
-    """The full cleaning chain from a raw body and headline to plain text."""
+def clean_body(data: Column, legacy: bool = False) -> Column:
+    """The cleaning chain of a raw body, before the headline fallback."""
     body = strip_text_prefix_legacy(data) if legacy else strip_text_prefix(data)
     body = strip_related_blocks(body)
     body = extract_html_text(body)
     body = strip_bylines(body)
-    body = keep_letters(body)
-    return fallback_to_title(body, title)
+    return keep_letters(body)
+
+
+def clean_text(data: Column, title: Column, legacy: bool = False) -> Column:
+    """The full cleaning chain from a raw body and headline to plain text.
+
+    As one expression the body appears twice (in the test and the result);
+    ``storyloom.operators.clean.clean_articles`` computes it once.
+    """
+    return fallback_to_title(clean_body(data, legacy), title)
 
 
 def split_words(c: Column) -> Column:
