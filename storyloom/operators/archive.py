@@ -232,7 +232,7 @@ def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "ran
         ),
     ).select("_slice", group, "_offset")
     return (
-        local.join(F.broadcast(offsets), ["_slice", group])
+        local.join(maybe_broadcast(offsets), ["_slice", group])
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_slice", "_local", "_offset")
     )

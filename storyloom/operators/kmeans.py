@@ -19,7 +19,10 @@ together in one plan, one round at a time.  A round is
 
 The article side is hash-partitioned by (group, id) and cached once, and the
 centroid table is broadcast when a row count shows it fits, so a round only
-shuffles the partial sums of the update.  Centroids and assignments are
+shuffles the partial sums of the update.  Per-cluster tables (sizes, norms,
+the order of clusters by norm) have one row per seeded cluster, a number
+fixed by the caller's k and the number of groups, never by the articles, and
+are always broadcast.  Centroids and assignments are
 written to the shared checkpoint folder each round, which keeps plans short
 and lets a lost executor cost one round at most.  Rounds stop when no
 article changes cluster, or after ``max_iter`` rounds.
