@@ -436,9 +436,11 @@ def dissimilar_seeds(xv: DataFrame, dv: DataFrame, k: int, max_similarity: float
     return ranked.where(F.col("cluster") < k).select("cluster", "id")
 
 
-# Groups whose dense matrix (articles x distinct terms) has at most this many
-# cells are clustered inside one task; larger ones run as distributed rounds.
-IN_TASK_CELLS = 4_000_000
+# A group is clustered inside one task when its work arrays fit this many
+# doubles: (nonzero weights + articles) x clusters for the products, plus
+# clusters x distinct terms for the centroids; larger groups run as
+# distributed rounds.
+IN_TASK_CELLS = 20_000_000
 
 
 def _lloyd_group(pdf: pd.DataFrame, by: list[str], metric: str, max_iter: int) -> pd.DataFrame:
@@ -446,25 +448,45 @@ def _lloyd_group(pdf: pd.DataFrame, by: list[str], metric: str, max_iter: int) -
 
     ``pdf`` holds (by..., id, seed, term, weight) with one row per nonzero
     weight and one row with a null term for each empty article; ``seed`` is
-    the starting cluster of a seed article and null elsewhere.
+    the starting cluster of a seed article and null elsewhere.  Articles stay
+    sparse (coordinate arrays sorted by article); centroids are dense over
+    the group's terms.
     """
     arts = pdf.drop_duplicates("id").sort_values("id")
     ids = arts["id"].to_numpy()
+    n = len(ids)
     row_of = pd.Index(ids)
     nz = pdf[pdf["term"].notna()]
-    codes, _ = pd.factorize(nz["term"])
-    x = np.zeros((len(ids), max(len(set(codes)), 1)))
-    np.add.at(x, (row_of.get_indexer(nz["id"]), codes), nz["weight"].to_numpy())
-    nx = (x * x).sum(axis=1)
-    seeds = arts[arts["seed"].notna()].sort_values("seed")
-    labels_of_seed = seeds["seed"].astype(int).to_numpy()
+    rows = row_of.get_indexer(nz["id"])
+    cols, _ = pd.factorize(nz["term"])
+    vals = nz["weight"].to_numpy(dtype=float)
+    order = np.argsort(rows, kind="stable")
+    rows, cols, vals = rows[order], cols[order], vals[order]
+    n_terms = int(cols.max()) + 1 if len(cols) else 1
+    starts = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]]) if len(rows) else rows
+    nx = np.bincount(rows, weights=vals * vals, minlength=n)
+    seeds = arts[arts["seed"].notna()]
+    seed_rows = row_of.get_indexer(seeds["id"])
+    seed_labels = seeds["seed"].astype(int).to_numpy()
     # A group of empty articles only has no seed; its one cluster is the origin.
-    centroids = np.zeros((labels_of_seed.max() + 1 if len(seeds) else 1, x.shape[1]))
-    centroids[labels_of_seed] = x[row_of.get_indexer(seeds["id"])]
+    k = int(seed_labels.max()) + 1 if len(seeds) else 1
+    centroids = np.zeros((k, n_terms))
+    cluster_of_row = np.full(n, -1)
+    cluster_of_row[seed_rows] = seed_labels
+    seeded = cluster_of_row[rows] >= 0
+    centroids[cluster_of_row[rows[seeded]], cols[seeded]] = vals[seeded]
+
+    def dots(c: np.ndarray) -> np.ndarray:
+        out = np.zeros((n, k))
+        if len(rows):
+            prod = vals[:, None] * c[:, cols].T
+            out[rows[starts]] = np.add.reduceat(prod, starts, axis=0)
+        return out
+
     labels = None
     for _ in range(max_iter):
         nc = (centroids * centroids).sum(axis=1)
-        dot = x @ centroids.T
+        dot = dots(centroids)
         if metric == EUCLIDEAN:
             squared = np.maximum(0.0, nx[:, None] + nc[None, :] - 2.0 * dot)
             d = np.sqrt(squared)
@@ -475,24 +497,34 @@ def _lloyd_group(pdf: pd.DataFrame, by: list[str], metric: str, max_iter: int) -
             d = np.where(both, 1.0 - dot / denom, 1.0)
             rounded = np.round(d, TIE_DECIMALS)
         new = rounded.argmin(axis=1)
-        dist = d[np.arange(len(ids)), new]
+        dist = d[np.arange(n), new]
         if labels is not None and np.array_equal(new, labels):
             break
         labels = new
-        for c in range(len(centroids)):
-            members = x[labels == c]
-            if len(members) == 0:
+        sums = np.zeros((k, n_terms))
+        np.add.at(sums, (labels[rows], cols), vals)
+        sizes = np.bincount(labels, minlength=k)
+        for c in range(k):
+            if sizes[c] == 0:
                 continue
             if metric == EUCLIDEAN:
-                centroids[c] = members.mean(axis=0)
+                centroids[c] = sums[c] / sizes[c]
             else:
-                s = members.sum(axis=0)
-                norm = np.sqrt((s * s).sum())
+                norm = np.sqrt((sums[c] * sums[c]).sum())
                 if norm > 0:
-                    centroids[c] = s / norm
+                    centroids[c] = sums[c] / norm
     if metric == EUCLIDEAN:
-        # Measured directly, this avoids the cancellation of the expanded form.
-        dist = np.sqrt(((x - centroids[labels]) ** 2).sum(axis=1))
+        # Measured directly over dense slices of articles, this avoids the
+        # cancellation of the expanded form (a member equal to its centroid
+        # is at distance 0, not 1e-8).
+        step = max(1, IN_TASK_CELLS // (4 * n_terms))
+        for lo in range(0, n, step):
+            hi = min(n, lo + step)
+            block = np.zeros((hi - lo, n_terms))
+            inside = (rows >= lo) & (rows < hi)
+            block[rows[inside] - lo, cols[inside]] = vals[inside]
+            diff = block - centroids[labels[lo:hi]]
+            dist[lo:hi] = np.sqrt((diff * diff).sum(axis=1))
     out = arts[by + ["id"]].copy()
     out["cluster"] = labels.astype("int32")
     out["distance"] = dist
@@ -504,9 +536,9 @@ def kmeans_in_groups(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[st
                      max_cells: int = IN_TASK_CELLS) -> DataFrame:
     """K-means in every group, small groups in one task each, large ones in rounds.
 
-    The size of each group (articles times distinct terms) is counted first.
-    A group within ``max_cells`` is sent to one task and clustered there with
-    NumPy, which replaces hundreds of distributed rounds for the many small
+    The size of each group's work arrays is counted first (see
+    ``IN_TASK_CELLS``).  A group within ``max_cells`` is sent to one task and
+    clustered there with NumPy on sparse articles, which replaces hundreds of distributed rounds for the many small
     groups (ordinary days, say); a larger group, such as a hot day, runs the
     distributed rounds of ``kmeans``.  Both follow the same rules from the
     same seeds.  Returns (by..., id, cluster, distance).
@@ -515,10 +547,17 @@ def kmeans_in_groups(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[st
         raise ValueError("kmeans_in_groups needs group columns")
     keys = by + ["id"]
     n = dv.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    nnz = xv.groupBy(*by).agg(F.count(F.lit(1)).alias("nnz"))
     t = xv.select(*by, "term").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("t"))
+    k = seeds.groupBy(*by).agg(F.count(F.lit(1)).alias("k"))
     sizes = materialize(
-        n.join(t, by, "left").fillna(0, ["t"]).select(
-            *by, (F.col("n") * F.greatest(F.col("t"), F.lit(1))).alias("cells")
+        n.join(nnz, by, "left").join(t, by, "left").join(k, by, "left")
+        .fillna(0, ["nnz", "t", "k"])
+        .select(
+            *by,
+            ((F.col("nnz") + F.col("n")) * F.greatest(F.col("k"), F.lit(1))
+             + F.greatest(F.col("k"), F.lit(1)) * F.greatest(F.col("t"), F.lit(1)))
+            .alias("cells"),
         ),
         "kmeans-group-sizes",
     )
