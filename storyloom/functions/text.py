@@ -63,8 +63,8 @@ def strip_text_prefix(c: Column) -> Column:
 def strip_text_prefix_legacy(c: Column) -> Column:
     """Cut the first seven characters whenever the marker occurs anywhere.
 
-    This reproduces the original program, which tested for the marker
-    anywhere in the body but always removed the first seven characters.
+    Legacy mode: the marker is looked for anywhere in the body, but the
+    first seven characters are what is removed.
     """
     body = null_as_empty(c)
     return F.when(body.contains(TEXT_PREFIX), F.substring(body, 8, 2147483647)).otherwise(body)

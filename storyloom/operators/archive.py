@@ -155,7 +155,7 @@ def weekly_periods(articles: DataFrame) -> DataFrame:
 
 
 def weekly_periods_legacy(articles: DataFrame) -> DataFrame:
-    """Weekly periods as the original program formed them.
+    """Weekly periods in the legacy form, for tables made the old way.
 
     A period starts at each observed day whose ISO week number, ignoring the
     year, differs from the previous observed day's, and a final period of a

@@ -7,8 +7,8 @@ that store tables write them below ``storyloom.output.dir`` when that
 setting is present, else below the shared checkpoint folder, and return
 what they stored, read back.
 
-Day-level jobs work on the articles of 2020-05-01 (``NEWS_DAY``), the busy
-day the original study summarized; range jobs use the week around it.
+Day-level jobs work on the articles of 2020-05-01 (``NEWS_DAY``), the
+busiest news day of the archive; range jobs use the week around it.
 """
 
 from __future__ import annotations
