@@ -355,8 +355,17 @@ def kmeans(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[str] | None
     by = list(by or [])
     keys = by + ["id"]
     clusters = materialize(seeds.select(*by, "cluster").distinct(), "kmeans-clusters")
+    n_clusters = clusters.count()
+    if n_clusters == 0:
+        # Nothing to seed from: every article is empty, and its one cluster is
+        # the origin.  (Groups without seeds among seeded ones are handled by
+        # ``kmeans_in_groups``.)
+        assignments = dv.select(
+            *keys, F.lit(0).cast("int").alias("cluster"), F.lit(0.0).alias("distance")
+        )
+        return Clustering(assignments, None, clusters, 0, True)
     centroids = materialize(seed_centroids(xv, seeds, by), "kmeans-centroids")
-    small = centroids_fit(xv, clusters.count())
+    small = centroids_fit(xv, n_clusters)
     previous = None
     limit = rounds if rounds is not None else max_iter
     done = 0

@@ -148,3 +148,13 @@ def test_kmeans_numeric_case(spark, metric, rows, clusters, distances, max_cells
     assert [got[i]["cluster"] for i in range(len(rows))] == clusters
     for i, d in enumerate(distances):
         assert got[i]["distance"] == pytest.approx(d, abs=1e-6)
+
+
+def test_kmeans_of_only_empty_articles_keeps_every_article(spark):
+    # Made-up articles whose nouns leave no tokens.
+    arts, counts = _vectors(spark, [(0, "x 가"), (1, None)])
+    weights = fe.l2_normalize(counts)
+    xv, dv = km.prepare_vectors(weights, arts.select("id"), [])
+    seeds = km.first_seeds(dv, 2, [])
+    result = km.kmeans(xv, dv, seeds, [], km.EUCLIDEAN, 10, rounds=1).assignments.collect()
+    assert sorted((r["id"], r["cluster"], r["distance"]) for r in result) == [(0, 0, 0.0), (1, 0, 0.0)]
