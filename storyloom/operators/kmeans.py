@@ -289,12 +289,18 @@ def prune_centroids(centroids: DataFrame, sizes: DataFrame, by: list[str],
     are dropped; the heaviest term always stays; the rest is rescaled to unit
     length.
     """
-    w = Window.partitionBy(*by, "cluster").orderBy(F.desc("weight"), F.asc("term"))
-    joined = centroids.join(F.broadcast(sizes), by + ["cluster"]).withColumn(
-        "_pos", F.row_number().over(w)
+    # The heaviest term of each cluster (ties: term ascending) by one
+    # aggregation with map-side partial minima, not a sort of every term.
+    top = centroids.groupBy(*by, "cluster").agg(
+        F.min(F.struct((-F.col("weight")).alias("w"), F.col("term").alias("t"))).alias("_top")
+    ).select(*by, "cluster", F.col("_top.t").alias("_top_term"))
+    joined = centroids.join(F.broadcast(sizes), by + ["cluster"]).join(
+        F.broadcast(top), by + ["cluster"]
     )
     keep = (F.col("size") < 2) | (F.col("weight") ** 2 >= F.lit(factor) / F.col("size"))
-    kept = joined.where(keep | (F.col("_pos") == 1)).select(*by, "cluster", "term", "weight")
+    kept = joined.where(keep | (F.col("term") == F.col("_top_term"))).select(
+        *by, "cluster", "term", "weight"
+    )
     norms = kept.groupBy(*by, "cluster").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     return kept.join(F.broadcast(norms), by + ["cluster"]).select(
         *by, "cluster", "term", (F.col("weight") / F.col("norm")).alias("weight")
@@ -452,7 +458,8 @@ def dissimilar_seeds(xv: DataFrame, dv: DataFrame, k: int, max_similarity: float
 IN_TASK_CELLS = 20_000_000
 
 
-def _lloyd_group(pdf: pd.DataFrame, by: list[str], metric: str, max_iter: int) -> pd.DataFrame:
+def _lloyd_group(pdf: pd.DataFrame, by: list[str], metric: str, max_iter: int,
+                 prune: float | None = None) -> pd.DataFrame:
     """K-means of one small group, same rules as the distributed rounds.
 
     ``pdf`` holds (by..., id, seed, term, weight) with one row per nonzero
@@ -467,7 +474,10 @@ def _lloyd_group(pdf: pd.DataFrame, by: list[str], metric: str, max_iter: int) -
     row_of = pd.Index(ids)
     nz = pdf[pdf["term"].notna()]
     rows = row_of.get_indexer(nz["id"])
-    cols, _ = pd.factorize(nz["term"])
+    cols, terms = pd.factorize(nz["term"])
+    # Rank of each term in ascending term order, to break weight ties.
+    term_rank = np.argsort(np.argsort(np.asarray(terms, dtype=object), kind="stable"),
+                           kind="stable")
     vals = nz["weight"].to_numpy(dtype=float)
     order = np.argsort(rows, kind="stable")
     rows, cols, vals = rows[order], cols[order], vals[order]
@@ -521,7 +531,14 @@ def _lloyd_group(pdf: pd.DataFrame, by: list[str], metric: str, max_iter: int) -
             else:
                 norm = np.sqrt((sums[c] * sums[c]).sum())
                 if norm > 0:
-                    centroids[c] = sums[c] / norm
+                    unit = sums[c] / norm
+                    if prune is not None and sizes[c] >= 2:
+                        keep = unit * unit >= prune / sizes[c]
+                        heaviest = np.flatnonzero(unit == unit.max())
+                        keep[heaviest[np.argmin(term_rank[heaviest])]] = True
+                        unit = np.where(keep, unit, 0.0)
+                        unit = unit / np.sqrt((unit * unit).sum())
+                    centroids[c] = unit
     if metric == EUCLIDEAN:
         # Measured directly over dense slices of articles, this avoids the
         # cancellation of the expanded form (a member equal to its centroid
@@ -542,7 +559,7 @@ def _lloyd_group(pdf: pd.DataFrame, by: list[str], metric: str, max_iter: int) -
 
 def kmeans_in_groups(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[str],
                      metric: str = EUCLIDEAN, max_iter: int = 300,
-                     max_cells: int = IN_TASK_CELLS) -> DataFrame:
+                     max_cells: int = IN_TASK_CELLS, prune: float | None = None) -> DataFrame:
     """K-means in every group, small groups in one task each, large ones in rounds.
 
     The size of each group's work arrays is counted first (see
@@ -555,6 +572,9 @@ def kmeans_in_groups(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[st
     if not by:
         raise ValueError("kmeans_in_groups needs group columns")
     keys = by + ["id"]
+    # Seeds are read several times below; they hold k rows per group, so
+    # they are stored once rather than recomputed from their plan each time.
+    seeds = materialize(seeds.select(*keys, "cluster"), "kmeans-seeds")
     n = dv.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
     nnz = xv.groupBy(*by).agg(F.count(F.lit(1)).alias("nnz"))
     t = xv.select(*by, "term").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("t"))
@@ -594,7 +614,7 @@ def kmeans_in_groups(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[st
            T.StructField("distance", T.DoubleType())]
     )
     result = rows.groupBy(*by).applyInPandas(
-        lambda pdf: _lloyd_group(pdf, by, metric, max_iter), schema
+        lambda pdf: _lloyd_group(pdf, by, metric, max_iter, prune), schema
     )
     if unseeded.limit(1).count() > 0:
         empty = dv.join(maybe_broadcast_groups(unseeded), by, "left_semi").select(
@@ -605,7 +625,7 @@ def kmeans_in_groups(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[st
         lx = xv.join(maybe_broadcast_groups(large), by, "left_semi")
         ld = dv.join(maybe_broadcast_groups(large), by, "left_semi")
         ls = seeds.join(maybe_broadcast_groups(large), by, "left_semi")
-        big = kmeans(lx, ld, ls, by, metric, max_iter).assignments
+        big = kmeans(lx, ld, ls, by, metric, max_iter, prune=prune).assignments
         result = result.unionByName(big.select(*by, "id", "cluster", "distance"))
     return result
 

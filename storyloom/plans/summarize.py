@@ -100,12 +100,12 @@ def cluster_fixed_seeds(corpus: Corpus, k: int = 20, metric: str = km.EUCLIDEAN,
                         prune: float | None = None, seeds: DataFrame | None = None) -> km.Clustering:
     """K-means from the k non-empty articles with the smallest ids.
 
-    A plain run (no fixed number of rounds, no pruning) goes through the
-    size check of ``kmeans_in_groups``: a corpus small enough is clustered in
+    A run without a fixed number of rounds goes through the size check of
+    ``kmeans_in_groups``: a corpus small enough is clustered in
     one task, a larger one in distributed rounds, with the same result.
     """
     seeds = seeds if seeds is not None else km.first_seeds(corpus.dv, k, [])
-    if rounds is not None or prune is not None:
+    if rounds is not None:
         return km.kmeans(corpus.xv, corpus.dv, seeds, [], metric=metric, max_iter=max_iter,
                          rounds=rounds, prune=prune)
     one = "_corpus"
@@ -116,6 +116,7 @@ def cluster_fixed_seeds(corpus: Corpus, k: int = 20, metric: str = km.EUCLIDEAN,
         [one],
         metric,
         max_iter,
+        prune=prune,
     ).drop(one)
     return km.Clustering(km.materialize(assignments, "kmeans-assignments"))
 

@@ -55,9 +55,10 @@ def test_in_task_and_distributed_paths_agree(spark, data_dir):
     arts, weights = _day_vectors(spark, folder)
     xv, dv = km.prepare_vectors(weights, arts.select("day", "id"), ["day"])
     seeds = km.first_seeds(dv, 5, ["day"])
-    for metric in (km.EUCLIDEAN, km.COSINE):
-        in_task = km.kmeans_in_groups(xv, dv, seeds, ["day"], metric, 50).collect()
-        rounds = km.kmeans_in_groups(xv, dv, seeds, ["day"], metric, 50, max_cells=0).collect()
+    for metric, prune in ((km.EUCLIDEAN, None), (km.COSINE, None), (km.COSINE, 0.05)):
+        in_task = km.kmeans_in_groups(xv, dv, seeds, ["day"], metric, 50, prune=prune).collect()
+        rounds = km.kmeans_in_groups(xv, dv, seeds, ["day"], metric, 50, max_cells=0,
+                                     prune=prune).collect()
         a = {r["id"]: (r["day"], r["cluster"], r["distance"]) for r in in_task}
         b = {r["id"]: (r["day"], r["cluster"], r["distance"]) for r in rounds}
         assert a.keys() == b.keys()
