@@ -6,19 +6,25 @@ record, goes on from there, and reports the bytes it could not use.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
+
+from storyloom.session import scratch_path
 
 VERSION = b"WARC/1.1\r\n"
 NEXT_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
 END = b"\r\n\r\n"
+CHUNK = 1 << 16
 # A shorter payload is stored each time, as a reference would hardly be smaller.
 REVISIT_BYTES = 1000
 FILE_RECORDS = 10_000
@@ -28,11 +34,23 @@ RECORDS = (
 )
 
 
+@F.pandas_udf(BinaryType())
+def compressed_member(records: pd.Series) -> pd.Series:
+    """Each record as a gzip member without its last byte, which is zero.
+
+    The last byte belongs to the record's size and is zero below 16 MB; a
+    larger record gets an empty member after it, which ends in zero too.
+    """
+    members = (gzip.compress(r.encode() + END, 6, mtime=0) for r in records)
+    return pd.Series([(m if m[-1] == 0 else m + gzip.compress(b"", mtime=0))[:-1] for m in members])
+
+
 def write_archive(df: DataFrame, key: str, url: str, body: str, path: str) -> None:
     """Write a record for every row: its body as an HTTP response, or a reference to an equal one.
 
     Of equal bodies of at least 1000 bytes, that with the largest key is
-    stored; the others refer to it.  A null body is empty.  Control characters
+    stored; the others refer to it.  Each record is compressed on its own, so
+    that damage to one leaves the others readable.  A null body is empty.  Control characters
     in URLs are percent-encoded.  ``key`` must be unique.
     """
     pages = df.select(
@@ -76,10 +94,10 @@ def write_archive(df: DataFrame, key: str, url: str, body: str, path: str) -> No
         F.lit("\r\n"),
         block,
     )
-    # Two line ends close a record, and so Spark's text writer can write archives.
+    # The text writer adds the zero byte that ends each member.
     (
-        rows.select(record.alias("value"))
-        .write.option("lineSep", END.decode())
+        rows.select(compressed_member(record).cast("string").alias("value"))
+        .write.option("lineSep", "\0")
         .option("maxRecordsPerFile", FILE_RECORDS)
         .text(path)
     )
@@ -112,6 +130,17 @@ def parse_record(data: bytes, start: int) -> tuple[int, dict[str, str], bytes]:
     return end + len(END), headers, payload
 
 
+def read_member(data: memoryview, at: int) -> tuple[bytes, int]:
+    """The content of the gzip member at ``at``, and its end."""
+    member, plain = zlib.decompressobj(31), []
+    while not member.eof:
+        if at >= len(data):
+            raise ValueError("member does not end")
+        plain.append(member.decompress(data[at : at + CHUNK]))
+        at += CHUNK
+    return b"".join(plain), min(at, len(data)) - len(member.unused_data)
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
     """Records and gaps of an archive, in order: (offset, length, problem, headers, payload).
 
@@ -124,12 +153,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
     while at < len(data):
         try:
             if compressed:
-                member = zlib.decompressobj(31)
-                plain = member.decompress(data[at:] if at else data)
-                if not member.eof:
-                    raise ValueError("member does not end")
-                end = len(data) - len(member.unused_data)
-                _, headers, payload = parse_record(plain, 0)
+                plain, end = read_member(memoryview(data), at)
+                headers, payload = parse_record(plain, 0)[1:] if plain else ({}, b"")
             else:
                 end, headers, payload = parse_record(data, at)
         except (ValueError, zlib.error) as failure:
@@ -144,7 +169,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
             continue
         if at > gap:
             yield gap, at - gap, problem, {}, b""
-        yield at, end - at, None, headers, payload
+        if headers:
+            yield at, end - at, None, headers, payload
         at = gap = end
         problem = None
     if gap < len(data):
@@ -188,13 +214,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Payload size and SHA-1 of every record; those of a revisit are of the record it refers to.
 
-    They are null where that record was lost.
+    They are null where that record was lost.  Payloads are read once.
     """
-    found = records.filter(F.col("problem").isNull()).select(
+    path = scratch_path(records.sparkSession, "record-digests")
+    records.filter(F.col("problem").isNull()).select(
         "record_id", "record_type", "refers_to",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
-    )
+    ).write.parquet(path)
+    found = records.sparkSession.read.parquet(path)
     revisit = F.col("record_type") == "revisit"
     sources = found.filter(~revisit).select(
         F.col("record_id").alias("refers_to"), "payload_bytes", "payload_digest"
