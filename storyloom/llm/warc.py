@@ -148,7 +148,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
     its start.  A compressed archive has a member for each record; offsets and
     lengths are then those of members.
     """
-    compressed = data[:3] == MEMBER or (NEXT_VERSION.search(data) is None and MEMBER in data)
+    version = NEXT_VERSION.search(data)
+    compressed = data.find(MEMBER, 0, version.start() if version else None) >= 0
     at, gap, problem = 0, 0, None
     while at < len(data):
         try:
