@@ -25,8 +25,8 @@ LENGTH = 200
 # Anchor lengths as parts of the string length.  Anchors shared by very many
 # different pieces are replaced by longer ones, at last by whole strings.
 ANCHORS = (0.25, 0.75, 1.0)
-ANCHOR_PIECES = 5_000
-INDEX_BYTES = 2 << 20
+ANCHOR_PIECES = 3_000
+INDEX_BYTES = 1 << 20
 BLOCK = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
 BASE = 0x9E3779B97F4A7C15
