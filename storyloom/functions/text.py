@@ -28,14 +28,24 @@ NON_LETTERS = "[^가-힣ㄱ-ㅎㅏ-ㅣa-zA-Z]"
 # One pass removing markup: comments, script and style elements with their
 # content, link elements with their text, and any other start or end tag,
 # declaration or processing instruction.
-_MARKUP = (
-    r"(?is)<!--.*?-->"
-    r"|<script\b[^>]*>.*?</script\s*>"
-    r"|<style\b[^>]*>.*?</style\s*>"
-    r"|<a(?:\s[^>]*)?>.*?</a\s*>"
-    r"|<[a-z/!?][^>]*>"
+# Attributes may hold '>' inside quotes; a tag with an odd quote ends at its
+# first '>'.
+_REST = r"""(?:(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+>)"""
+_HIDDEN = (
+    r"<!--.*?-->"
+    rf"|<script\b{_REST}.*?</script\s*>"
+    rf"|<style\b{_REST}.*?</style\s*>"
+)
+_LINK = rf"<a(?:>|\s{_REST}).*?</a\s*>"
+_MARKUP = rf"(?is){_HIDDEN}|{_LINK}|<[a-z/!?]{_REST}"
+
+# Numeric character references beyond the last code point.
+_NO_CHARACTER = (
+    r"&#[xX]0*+(?:[0-9a-fA-F]{7,}|[2-9a-fA-F][0-9a-fA-F]{5}|1[1-9a-fA-F][0-9a-fA-F]{4})"
+    r"(?![0-9a-fA-F]);?"
+    r"|&#0*+(?:[0-9]{8,}|[2-9][0-9]{6}|1[2-9][0-9]{5}|11[2-9][0-9]{4}|111[5-9][0-9]{3}"
+    r"|1114[2-9][0-9]{2}|11141[2-9][0-9]|111411[2-9])(?![0-9]);?"
 )
-_LINKS = r"(?is)<a(?:\s[^>]*)?>.*?</a\s*>"
 
 # Tokens: runs of two or more Unicode letters, digits or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -70,36 +80,34 @@ def strip_text_prefix_legacy(c: Column) -> Column:
     return F.when(body.contains(TEXT_PREFIX), F.substring(body, 8, 2147483647)).otherwise(body)
 
 
-def strip_delimited(c: Column, opener: str, closer: str, passes: int = 3) -> Column:
-    """Delete every span from ``opener`` to the next ``closer``.
+def strip_related_blocks(c: Column) -> Column:
+    """Delete the first related-articles block, and search the result again, until none is left.
 
-    Spans cross lines and do not nest; an opener without a closer after it
-    stays.  One regular-expression pass removes all spans found from the
-    left; further passes remove spans that a deletion spliced together, which
-    makes the result equal to deleting the first span and searching again.
+    Blocks cross lines and do not nest; an opener without a closer after it
+    stays.  A deletion can join the ends of a new block.  Each deletion takes
+    away two underscores at least, which bounds the number of searches.
     """
-    pattern = "(?s)" + _java_quote(opener) + ".*?" + _java_quote(closer)
-    out = c
-    for _ in range(passes):
-        out = F.regexp_replace(out, pattern, "")
-    return out
-
-
-def strip_related_blocks(c: Column) -> Column:
-    return strip_delimited(c, RELATED_OPEN, RELATED_CLOSE)
+    first = "(?s)^(.*?)" + _java_quote(RELATED_OPEN) + ".*?" + _java_quote(RELATED_CLOSE)
+    marks = F.length(c) - F.length(F.replace(c, F.lit("_"), F.lit("")))
+    searches = F.when(c.contains(RELATED_OPEN), F.floor(marks / 2)).otherwise(0).cast("int")
+    return F.aggregate(
+        F.array_repeat(F.lit(0), searches), c, lambda text, _: F.regexp_replace(text, first, "$1")
+    )
 
 
 def drop_link_elements(c: Column) -> Column:
-    """Remove ``<a>`` elements together with the text inside them."""
-    return F.regexp_replace(c, _LINKS, "")
+    """Remove ``<a>`` elements with the text inside them, but none in comments, scripts or styles."""
+    return F.regexp_replace(c, rf"(?is)({_HIDDEN})|{_LINK}", "$1")
 
 
 def decode_entities(c: Column) -> Column:
     """Decode numeric and named HTML character references.
 
-    ``&amp`` without its semicolon is completed first, as browsers do.
+    ``&amp`` without its semicolon is completed first, as browsers do.  A
+    number that names no character becomes U+FFFD.
     """
-    fixed = F.regexp_replace(c, "&amp(?!;)", "&amp;")
+    known = F.regexp_replace(F.replace(c, F.lit("&apos;"), F.lit("&#39;")), _NO_CHARACTER, "\ufffd")
+    fixed = F.regexp_replace(known, "&amp(?!;)", "&amp;")
     return F.call_function(
         "reflect",
         F.lit("org.apache.commons.text.StringEscapeUtils"),
@@ -140,15 +148,6 @@ def clean_body(data: Column, legacy: bool = False) -> Column:
     return keep_letters(body)
 
 
-def clean_text(data: Column, title: Column, legacy: bool = False) -> Column:
-    """The full cleaning chain from a raw body and headline to plain text.
-
-    As one expression the body appears twice (in the test and the result);
-    ``storyloom.operators.clean.clean_articles`` computes it once.
-    """
-    return fallback_to_title(clean_body(data, legacy), title)
-
-
 def split_words(c: Column) -> Column:
     """Split on runs of white space, dropping empty pieces."""
     return F.filter(F.split(c, WHITESPACE), lambda w: w != "")

@@ -18,7 +18,7 @@ from storyloom.session import maybe_broadcast, scratch_path
 
 
 def _digits(c: Column, n: int) -> Column:
-    return (F.length(c) == n) & c.rlike("^[0-9]+$")
+    return (F.length(c) == n) & c.rlike(r"^[0-9]+\z")
 
 
 def _int(c: Column, start: int, length: int) -> Column:
@@ -96,7 +96,7 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _as_date(value) -> _dt.date:
+def as_date(value) -> _dt.date:
     if isinstance(value, _dt.date):
         return value
     text = str(value).replace("-", "")
@@ -107,7 +107,7 @@ def _as_date(value) -> _dt.date:
 
 def filter_day_range(articles: DataFrame, start, end) -> DataFrame:
     """Articles whose ``day`` lies in [start, end], both ends inclusive."""
-    return articles.where(F.col("day").between(F.lit(_as_date(start)), F.lit(_as_date(end))))
+    return articles.where(F.col("day").between(F.lit(as_date(start)), F.lit(as_date(end))))
 
 
 def filter_raw_day_range(raw: DataFrame, start, end) -> DataFrame:
@@ -116,14 +116,20 @@ def filter_raw_day_range(raw: DataFrame, start, end) -> DataFrame:
     Strict day strings compare like the days they name, so this filter is
     pushed down to the Parquet scan; exact validation still follows.
     """
-    lo = _as_date(start).strftime("%Y%m%d")
-    hi = _as_date(end).strftime("%Y%m%d")
+    lo = as_date(start).strftime("%Y%m%d")
+    hi = as_date(end).strftime("%Y%m%d")
     return raw.where((F.col("date") >= lo) & (F.col("date") <= hi))
 
 
+def with_period(articles: DataFrame, grain: str) -> DataFrame:
+    """Articles with ``period_start``: their day, or the Monday of their week."""
+    start = F.col("day") if grain == "day" else F.trunc("day", "week")
+    return articles.withColumn("period_start", start)
+
+
 def distinct_days(articles: DataFrame) -> DataFrame:
-    """One row per day with valid articles: day, n_articles."""
-    return articles.groupBy("day").agg(F.count(F.lit(1)).alias("n_articles"))
+    """One row per day with valid articles, ascending: day, n_articles."""
+    return articles.groupBy("day").agg(F.count(F.lit(1)).alias("n_articles")).orderBy("day")
 
 
 def _label(c: Column) -> Column:

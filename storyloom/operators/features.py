@@ -36,12 +36,9 @@ def ngram_terms(col: str = "nouns", n_max: int = 2):
     toks = tx.tokens(F.col(col))
     grams = toks
     if n_max >= 2:
-        pairs = F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size(toks) - 1, F.lit(0))),
-            lambda i: F.when(
-                i <= F.size(toks) - 1,
-                F.concat_ws(" ", F.element_at(toks, i), F.element_at(toks, i + 1)),
-            ),
+        following = F.slice(toks, 2, F.greatest(F.size(toks), F.lit(0)))
+        pairs = F.zip_with(
+            toks, following, lambda a, b: F.when(b.isNotNull(), F.concat_ws(" ", a, b))
         )
         grams = F.concat(toks, F.filter(pairs, lambda p: p.isNotNull()))
     return grams
@@ -73,14 +70,6 @@ def ngram_counts(df: DataFrame, col: str = "nouns", key: str = "id") -> DataFram
     )
 
 
-def docs_table(df: DataFrame, counts: DataFrame, key: str = "id",
-               by: list[str] | None = None) -> DataFrame:
-    """Every article with its squared norm placeholder: (by..., id, n_terms)."""
-    by = by or []
-    per = counts.groupBy(*by, key).agg(F.count(F.lit(1)).alias("n_terms"))
-    return df.select(*by, key).join(per, by + [key], "left").fillna(0, ["n_terms"])
-
-
 def l2_normalize(weights: DataFrame, value: str = "count", key: str = "id",
                  by: list[str] | None = None) -> DataFrame:
     """Scale each article to unit Euclidean length: (by..., id, term, weight)."""

@@ -502,18 +502,21 @@ def _lloyd_group(pdf: pd.DataFrame, by: list[str], metric: str, max_iter: int,
             out[rows[starts]] = np.add.reduceat(prod, starts, axis=0)
         return out
 
+    def cosine_distances(c: np.ndarray) -> np.ndarray:
+        nc = (c * c).sum(axis=1)
+        both = (nx[:, None] > 0) & (nc[None, :] > 0)
+        denom = np.where(both, np.sqrt(nx)[:, None] * np.sqrt(nc)[None, :], 1.0)
+        return np.where(both, 1.0 - dots(c) / denom, 1.0)
+
     labels = None
     for _ in range(max_iter):
-        nc = (centroids * centroids).sum(axis=1)
-        dot = dots(centroids)
         if metric == EUCLIDEAN:
-            squared = np.maximum(0.0, nx[:, None] + nc[None, :] - 2.0 * dot)
+            nc = (centroids * centroids).sum(axis=1)
+            squared = np.maximum(0.0, nx[:, None] + nc[None, :] - 2.0 * dots(centroids))
             d = np.sqrt(squared)
             rounded = np.round(squared, TIE_DECIMALS)
         else:
-            both = (nx[:, None] > 0) & (nc[None, :] > 0)
-            denom = np.where(both, np.sqrt(nx)[:, None] * np.sqrt(nc)[None, :], 1.0)
-            d = np.where(both, 1.0 - dot / denom, 1.0)
+            d = cosine_distances(centroids)
             rounded = np.round(d, TIE_DECIMALS)
         new = rounded.argmin(axis=1)
         dist = d[np.arange(n), new]
@@ -551,6 +554,8 @@ def _lloyd_group(pdf: pd.DataFrame, by: list[str], metric: str, max_iter: int,
             block[rows[inside] - lo, cols[inside]] = vals[inside]
             diff = block - centroids[labels[lo:hi]]
             dist[lo:hi] = np.sqrt((diff * diff).sum(axis=1))
+    else:
+        dist = cosine_distances(centroids)[np.arange(n), labels]
     out = arts[by + ["id"]].copy()
     out["cluster"] = labels.astype("int32")
     out["distance"] = dist
@@ -575,18 +580,18 @@ def kmeans_in_groups(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[st
     # Seeds are read several times below; they hold k rows per group, so
     # they are stored once rather than recomputed from their plan each time.
     seeds = materialize(seeds.select(*keys, "cluster"), "kmeans-seeds")
-    n = dv.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    nnz = xv.groupBy(*by).agg(F.count(F.lit(1)).alias("nnz"))
-    t = xv.select(*by, "term").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("t"))
-    k = seeds.groupBy(*by).agg(F.count(F.lit(1)).alias("k"))
+    # Private names, since a group column may be called k or n.
+    n = dv.groupBy(*by).agg(F.count(F.lit(1)).alias("_articles"))
+    nnz = xv.groupBy(*by).agg(F.count(F.lit(1)).alias("_weights"))
+    t = xv.select(*by, "term").distinct().groupBy(*by).agg(F.count(F.lit(1)).alias("_terms"))
+    k = seeds.groupBy(*by).agg(F.count(F.lit(1)).alias("_seeds"))
     sizes = materialize(
         n.join(nnz, by, "left").join(t, by, "left").join(k, by, "left")
-        .fillna(0, ["nnz", "t", "k"])
+        .fillna(0, ["_weights", "_terms", "_seeds"])
         .select(
             *by,
-            ((F.col("nnz") + F.col("n")) * F.greatest(F.col("k"), F.lit(1))
-             + F.greatest(F.col("k"), F.lit(1)) * F.greatest(F.col("t"), F.lit(1)))
-            .alias("cells"),
+            ((F.col("_weights") + F.col("_articles") + F.greatest("_terms", F.lit(1)))
+             * F.greatest("_seeds", F.lit(1))).alias("cells"),
         ),
         "kmeans-group-sizes",
     )

@@ -34,6 +34,8 @@ from storyloom.sources import tables as tb
 NEWS_DAY = "2020-05-01"
 RANGE_START = "2020-04-27"
 RANGE_END = "2020-05-03"
+WEEKS_START = "2020-12-21"
+WEEKS_END = "2021-01-03"
 SAMPLE_SIZE = 200
 N_CLUSTERS = 20
 MAX_ROUNDS = 300
@@ -189,18 +191,29 @@ def rewrite_day_range(spark: SparkSession, folder: str) -> DataFrame:
     return pr.stored_table(spark, path, ["id", "day", "period_start", "plain", "nouns"])
 
 
+def rewrite_week_range(spark: SparkSession, folder: str) -> DataFrame:
+    path = output_dir(spark, "prepared-week-rewrite")
+    raw = _raw(spark, folder)
+    lexicon = tb.scan_lexicon(spark, folder)
+    pr.prepare_corpus(raw, lexicon, path, output_dir(spark, "quarantine-week-rewrite"), "week")
+    pr.rewrite_week_range(raw, lexicon, path, WEEKS_START, WEEKS_END)
+    return pr.stored_table(
+        spark, path,
+        ["id", "day", "period_start", "period_first", "period_last", "plain", "nouns"],
+    )
+
+
 def stream_prepare_daily_corpus(spark: SparkSession, folder: str) -> DataFrame:
     from storyloom.streaming.prepare import stream_prepare_daily
 
     path = output_dir(spark, "prepared-stream")
     stream_prepare_daily(
         spark,
-        folder,
+        tb.table_path(folder, "news_archive"),
         tb.scan_lexicon(spark, folder),
         path,
         output_dir(spark, "quarantine-stream"),
         output_dir(spark, "stream-checkpoint"),
-        file_glob="news_archive.parquet",
     )
     return pr.stored_table(spark, path, pr.DAILY_COLUMNS)
 

@@ -60,16 +60,6 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, name)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` into the shared checkpoint folder and return it.
-
-    Iterative jobs call this once per round so that plans stay short and a
-    lost executor costs one round, not the whole history.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``limit`` rows (counted, not estimated)."""
     return df.limit(limit + 1).count() <= limit

@@ -29,8 +29,12 @@ from storyloom.sources import sinks
 from storyloom.sources.tables import ARCHIVE_SCHEMA
 
 
+# Files that one micro-batch takes.
+MAX_FILES = 1000
+
+
 def read_archive_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
-                        max_files: int = 1) -> DataFrame:
+                        max_files: int = MAX_FILES) -> DataFrame:
     """The raw archive as a stream of Parquet files arriving in ``source_dir``."""
     reader = spark.readStream.schema(ARCHIVE_SCHEMA).option("maxFilesPerTrigger", max_files)
     if file_glob:
@@ -50,14 +54,14 @@ def prepare_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, path: str
     try:
         folder = batch_folder(batch_id)
         sinks.write_quarantine(ar.quarantine_rows(batch), os.path.join(quarantine_path, folder))
-        sinks.write_periods(prepared_articles(batch, lexicon, "day"), os.path.join(path, folder))
+        sinks.write_periods(prepared_articles(batch, lexicon, "day"), os.path.join(path, folder), "day")
     finally:
         batch.unpersist()
 
 
 def stream_prepare_daily(spark: SparkSession, source_dir: str, lexicon: DataFrame, path: str,
                          quarantine_path: str, checkpoint: str, file_glob: str | None = None,
-                         max_files: int = 1, until_idle: bool = True):
+                         max_files: int = MAX_FILES, until_idle: bool = True):
     """Prepare arriving archive rows into daily periods under ``path``.
 
     With ``until_idle`` the job processes everything available (in batches
