@@ -353,6 +353,8 @@ def kmeans(xv: DataFrame, dv: DataFrame, seeds: DataFrame, by: list[str] | None
            rounds: int | None = None) -> Clustering:
     """Run k-means from the given seed articles until no article moves.
 
+    Articles are vectors of length 1, or empty.
+
     ``xv``/``dv`` come from ``prepare_vectors``; ``seeds`` is
     (by..., id, cluster).  With ``rounds`` set, exactly that many assignment
     rounds run and the centroids of the last one are returned unchanged

@@ -207,9 +207,12 @@ def stream_prepare_daily_corpus(spark: SparkSession, folder: str) -> DataFrame:
     from storyloom.streaming.prepare import stream_prepare_daily
 
     path = output_dir(spark, "prepared-stream")
+    # As a pattern, the path may name one file or a folder of files; a plain
+    # path must be a folder.
+    source = tb.table_path(folder, "news_archive").replace(".parquet", ".parque[t]")
     stream_prepare_daily(
         spark,
-        tb.table_path(folder, "news_archive"),
+        source,
         tb.scan_lexicon(spark, folder),
         path,
         output_dir(spark, "quarantine-stream"),

@@ -74,10 +74,12 @@ def test_articles_of_one_token_have_no_pairs(spark):
 @pytest.mark.parametrize("rounds", [1, 2])
 def test_both_ways_agree_when_rounds_run_out(spark, metric, rounds):
     rng = np.random.default_rng(5)
-    x = spark.createDataFrame(
-        [(1, i, f"t{j}", float(rng.random())) for i in range(30) for j in rng.choice(12, 4, replace=False)],
-        "k int, id long, term string, weight double",
-    )
+    rows = []
+    for i in range(30):
+        weights = rng.random(4)
+        weights /= np.sqrt((weights**2).sum())
+        rows += [(1, i, f"t{j}", float(w)) for j, w in zip(rng.choice(12, 4, replace=False), weights)]
+    x = spark.createDataFrame(rows, "k int, id long, term string, weight double")
     xv, dv = km.prepare_vectors(x, x.select("k", "id").distinct(), ["k"])
     seeds = km.first_seeds(dv, 4, ["k"])
 
