@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyloom.llm.run_length_index import RunLengthIndex
+from storyloom.llm.texts import in_parts
 from storyloom.session import scratch_path
 
 LENGTH = 200
@@ -26,7 +27,7 @@ LENGTH = 200
 # different pieces are replaced by longer ones, at last by whole strings.
 ANCHORS = (0.25, 0.75, 1.0)
 ANCHOR_PIECES = 3_000
-INDEX_BYTES = 1 << 20
+INDEX_BYTES = 1 << 19
 BLOCK = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
 BASE = 0x9E3779B97F4A7C15
@@ -83,7 +84,7 @@ def pieces(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     schema = "a long, b long, anchor long, digest long, start long, size long, again boolean"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows: list[list[np.ndarray]] = []
             for a, b, text in zip(*(batch.column(i) for i in range(3))):
                 for hashes, digest, start, size, again in cut_pieces(text.as_py(), length, anchor):
@@ -218,7 +219,7 @@ def cut_passages(passages: DataFrame, key: str, with_text: bool = False) -> Data
     kind = "n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept string" * with_text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for text, spans in zip(batch.column(1), batch.column(2)):
                 text = text.as_py()
@@ -227,9 +228,8 @@ def cut_passages(passages: DataFrame, key: str, with_text: bool = False) -> Data
                 kept = b"".join(text[i:j] for i, j in zip(edges[::2], edges[1::2]))
                 row = (len(text), len(text) - len(kept), len(ranges), hashlib.sha256(kept).hexdigest())
                 rows.append((*row, *[kept.decode("utf-8", "ignore")] * with_text))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), *(pa.array(c) for c in zip(*rows))], names=[key, *names]
-                )
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), *(pa.array(c) for c in zip(*rows))], names=[key, *names]
+            )
 
     return passages.select(key, "text", "spans").mapInArrow(run, f"`{key}` long, {kind}")

@@ -11,6 +11,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 
+# Rows that are worked on at a time.  A batch holds up to ten thousand texts;
+# what Python makes of them is passed on in smaller parts.
+PART_ROWS = 1_000
+
+
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, none of them empty."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(first, PART_ROWS)
+
+
 def map_texts(
     df: DataFrame, key: str, text: str, setup: Callable[[], Callable], schema: str
 ) -> DataFrame:
@@ -26,9 +38,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = setup()
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in in_parts(batches):
             values = zip(*(function(v.as_py() or b"") for v in batch.column(1)))
             columns = [pa.array(c, f.type) for c, f in zip(values, list(arrow)[1:])]
             yield pa.RecordBatch.from_arrays(
