@@ -13,6 +13,8 @@ busiest news day of the archive; range jobs use the week around it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from storyloom.operators import evaluate as ev
 from storyloom.operators import features as fe
 from storyloom.operators import kmeans as km
 from storyloom.operators import project as pj
+from storyloom.operators import stories as st
 from storyloom.operators import summary as su
 from storyloom.operators import topics as tp
 from storyloom.plans import prepare as pr
@@ -38,6 +41,7 @@ WEEKS_START = "2020-12-21"
 WEEKS_END = "2021-01-03"
 SAMPLE_SIZE = 200
 N_CLUSTERS = 20
+N_STARTS = 10
 MAX_ROUNDS = 300
 SPHERICAL_SWEEP_ROUNDS = 50
 SWEEP_KS = list(range(50, 1001, 50))
@@ -499,11 +503,9 @@ def silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def daily_story_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    tagged = tb.scan_tagged(spark, folder).select(
-        "id", F.to_date("date").alias("day"), "nouns"
-    )
-    arts = fe.by_article(tagged)
+def _daily_stories(articles: DataFrame):
+    """Counts, weights and clusters of every day's articles (id, day, nouns)."""
+    arts = fe.by_article(articles.select("id", "day", "nouns"))
     counts = fe.term_counts(arts, by=["day"])
     weights = fe.l2_normalize(counts, by=["day"])
     xv, dv = km.prepare_vectors(weights, arts.select("day", "id"), ["day"])
@@ -513,13 +515,65 @@ def daily_story_clusters(spark: SparkSession, folder: str) -> DataFrame:
     seeds = km.first_seeds(dv.join(km.maybe_broadcast_groups(per_day), "day"), "k", ["day"],
                            max_k=N_CLUSTERS)
     assignments = km.kmeans_in_groups(xv, dv, seeds, ["day"], km.EUCLIDEAN, MAX_ROUNDS)
-    assignments = km.materialize(assignments, "daily-story-assignments")
+    return counts, xv, km.materialize(assignments, "daily-story-assignments")
+
+
+def _dated(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return tb.scan_tagged(spark, folder).select("id", F.to_date("date").alias("day"), *columns)
+
+
+def daily_story_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    counts, _, assignments = _daily_stories(_dated(spark, folder, "nouns"))
     keywords = su.cluster_keywords(counts, assignments, 5, by=["day"])
     return assignments.join(keywords, ["day", "cluster"], "left").select(
         "id", "day", "cluster", "distance", "keywords"
     )
 
 
+def source_story_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and source: its share of the articles, and the stories it covered."""
+    _, _, assignments = _daily_stories(_dated(spark, folder, "nouns"))
+    return st.source_coverage(_dated(spark, folder, "source"), assignments)
+
+
+def daily_emerging_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten terms of each day that rose most against the week before."""
+    arts = fe.by_article(_dated(spark, folder, "nouns"))
+    return st.emerging_terms(fe.term_counts(arts, by=["day"]), arts)
+
+
+def daily_news_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare the raw archive, group each day into stories and store a digest by day."""
+    articles = prepare_daily_corpus(spark, folder).select("id", "day", "title", "nouns")
+    counts, weights, assignments = _daily_stories(articles)
+    result = st.digest(
+        articles,
+        assignments,
+        su.cluster_keywords(counts, assignments, by=["day"]),
+        su.cluster_topic_labels(weights, assignments, by=["day"]),
+    )
+    # A new folder each time, so no earlier digest is replaced.
+    path = output_dir(spark, f"news-digest-{uuid.uuid4().hex}")
+    result.repartition("day").write.partitionBy("day").parquet(path)
+    return spark.read.parquet(path).select(result.columns)
+
+
+def kmeans_best_of_ten(spark: SparkSession, folder: str) -> DataFrame:
+    """The tightest of ten clusterings of a day, each from its own random articles."""
+    corpus = _day(spark, folder)
+    runs = F.explode(F.sequence(F.lit(0), F.lit(N_STARTS - 1))).alias("start")
+    xv, dv = km.prepare_vectors(
+        corpus.xv.select(runs, "id", "term", "weight"), corpus.dv.select(runs, "id"), ["start"]
+    )
+    seeds = km.first_seeds(dv, N_CLUSTERS, ["start"], order=F.xxhash64("id", "start"))
+    found = km.materialize(
+        km.kmeans_in_groups(xv, dv, seeds, ["start"], km.EUCLIDEAN, MAX_ROUNDS), "kmeans-starts"
+    )
+    inertia = found.groupBy("start").agg(F.sum(F.col("distance") ** 2).alias("inertia"))
+    best = inertia.orderBy("inertia", "start").limit(1)
+    return found.join(F.broadcast(best), "start", "left_semi").select("id", "cluster", "distance")
+
+
 def _sweep(spark: SparkSession, folder: str, metric: str, max_iter: int) -> DataFrame:
     corpus = _day(spark, folder)
     n = corpus.dv.count()
