@@ -49,16 +49,23 @@ def with_grams(df: DataFrame, url: str) -> DataFrame:
 
 
 def fit_urls(labelled: DataFrame, url: str, blocked: str) -> PipelineModel:
-    """Fit the classifier on a small table of URLs labelled 1 (block) or 0 (allow)."""
+    """Fit the classifier on a small table of URLs labelled 1 (block) or 0 (allow).
+
+    Both labels weigh the same in total, so that a host with few known
+    sequences is not judged by which label is more common.
+    """
     rows = with_grams(labelled.filter(F.col(blocked).isNotNull()), url)
+    label = F.col(blocked).cast("double")
+    share = rows.agg(F.avg(label)).first()[0] or 0.0
+    weight = F.when(label == 1, 0.5 / (share or 1.0)).otherwise(0.5 / (1.0 - share or 1.0))
     stages = [
         HashingTF(numFeatures=FEATURES, binary=True, inputCol="_grams", outputCol="_features"),
         LogisticRegression(
-            featuresCol="_features", labelCol="_label", probabilityCol="_chance",
+            featuresCol="_features", labelCol="_label", weightCol="_weight", probabilityCol="_chance",
             rawPredictionCol="_raw", predictionCol="_class", regParam=0.01, standardization=False,
         ),
     ]
-    return Pipeline(stages=stages).fit(rows.withColumn("_label", F.col(blocked).cast("double")))
+    return Pipeline(stages=stages).fit(rows.withColumn("_label", label).withColumn("_weight", weight))
 
 
 def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> tuple[Column, Column]:
