@@ -89,6 +89,8 @@ class Duels:
 
 @dataclass
 class LanguageModel:
+    """``languages`` is empty if no labelled text was there to fit on; then nothing can be told."""
+
     families: Duels
     languages: dict[str, Duels]
 
@@ -137,6 +139,11 @@ def fit_languages(
     )
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for a null text."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predicted_language(text: str, model: LanguageModel) -> Column:
     """``lang_pred`` and ``score`` of a whole text, as a struct.
 
