@@ -145,17 +145,24 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
     """Records and gaps of an archive, in order: (offset, length, problem, headers, payload).
 
     ``problem`` is null for a record and says for a gap which check failed at
-    its start.  A compressed archive has a member for each record; offsets and
-    lengths are then those of members.
+    its start.  A member of a compressed archive may hold any number of
+    records; offsets and lengths are then those of the member, also for a gap
+    inside it.  A member that cannot be decompressed whole is a gap.
     """
     version = NEXT_VERSION.search(data)
     compressed = data.find(MEMBER, 0, version.start() if version else None) >= 0
+    return salvage_parts(data, compressed)
+
+
+def salvage_parts(
+    data: bytes, compressed: bool
+) -> Iterator[tuple[int, int, str | None, dict[str, str], bytes]]:
+    """The records and gaps of plain data, or of each member's content."""
     at, gap, problem = 0, 0, None
     while at < len(data):
         try:
             if compressed:
                 plain, end = read_member(memoryview(data), at)
-                headers, payload = parse_record(plain, 0)[1:] if plain else ({}, b"")
             else:
                 end, headers, payload = parse_record(data, at)
         except (ValueError, zlib.error) as failure:
@@ -170,7 +177,10 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str | None, dict[str, str],
             continue
         if at > gap:
             yield gap, at - gap, problem, {}, b""
-        if headers:
+        if compressed:
+            for _, _, failed, headers, payload in salvage_parts(plain, False):
+                yield at, end - at, failed, headers, payload
+        else:
             yield at, end - at, None, headers, payload
         at = gap = end
         problem = None

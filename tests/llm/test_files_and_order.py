@@ -76,6 +76,19 @@ def test_damaged_archives_are_salvaged(packed):
     assert [x[:2] for x in warc.salvage(b"nothing here")] == [(0, 12)]
 
 
+def test_all_records_of_a_shared_member_are_found():
+    # Records and damage are made up for this test.
+    parts = [record(str(i), b"body %d" % i) for i in range(5)]
+    parts[2] = parts[2].replace(b"body", b"BODY")
+    first, second = gzip.compress(b"".join(parts[:4]) + b"rest"), gzip.compress(parts[4])
+    found = [(o, n, p is None, h.get("warc-record-id")) for o, n, p, h, _ in warc.salvage(first + second)]
+    whole = (0, len(first))
+    assert found == [
+        (*whole, True, "0"), (*whole, True, "1"), (*whole, False, None), (*whole, True, "3"),
+        (*whole, False, None), (len(first), len(second), True, "4"),
+    ]
+
+
 TEXTS = ["Hello, world! It's 3.5%", None, "", "  two\n\nlines\t\x1c tab", "<|endoftext|> don't", "É e\u0301 ½ 漢字 \U0001f600x",
          "a" * 3000, "\x7f\x01", "x's 'S WE'LL", "repeat repeat", "repeat repeat"]
 
