@@ -45,13 +45,14 @@ def bucket_bounds(lengths: list[tuple[int, int, int]], n_buckets: int) -> list[i
 
 
 def length_histogram(rows: DataFrame, length: str) -> DataFrame:
-    """Rows and tokens for each step of length: (bound, n_rows, n_tokens)."""
+    """Rows and tokens for each step of length, by its longest: (bound, n_rows, n_tokens)."""
     size = F.col(length)
     step = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(size)) - 8, F.lit(0)))
-    bound = F.when(size <= EXACT_LENGTHS, size).otherwise(F.ceil(size / step) * step)
-    return rows.groupBy(bound.cast("long").alias("bound")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(size).alias("n_tokens")
+    top = F.when(size <= EXACT_LENGTHS, size).otherwise(F.ceil(size / step) * step)
+    steps = rows.groupBy(top.cast("long").alias("_top")).agg(
+        F.max(size).alias("bound"), F.count(F.lit(1)).alias("n_rows"), F.sum(size).alias("n_tokens")
     )
+    return steps.drop("_top")
 
 
 def pack(rows: DataFrame, key: str, length: str, n_buckets: int, budget: int) -> DataFrame:

@@ -153,6 +153,12 @@ def test_packing_keeps_every_row_within_budget(spark):
     assert packing.pack(df.limit(0), "doc_id", "n", 3, 6000).count() == 0
 
 
+def test_no_bucket_is_wider_than_its_longest_row(spark):
+    df = spark.createDataFrame([(i, n) for i, n in enumerate([3, 2, 5001, 4000, 70_001])], "doc_id long, n long")
+    packed = packing.pack(df, "doc_id", "n", 3, 6000).collect()
+    assert {r["width"] for r in packed} == {3, 5001, 70_001}
+
+
 @pytest.mark.parametrize("dimensions,bits", [(2, 3), (3, 2), (4, 1)])
 def test_hilbert_curve_moves_one_step_at_a_time(dimensions, bits):
     cells = sorted(
