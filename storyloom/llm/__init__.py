@@ -13,6 +13,9 @@ nulls, empty tables and repeated rows:
 * ``token_files``   - token ids in ORC files.
 * ``packing``       - length buckets and token-budget batches.
 * ``sharding``      - shards along a Hilbert curve over metadata.
+* ``lexical_search`` - the best documents for each item, by their terms.
+* ``vector_search`` - nearest neighbours of vectors.
+* ``prefix_trie``   - openings that conversations share.
 
 ``jobs`` applies them to the tables of a folder.
 """

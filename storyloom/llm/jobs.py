@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storyloom.llm.decontaminate import covered_words, match_items
 from storyloom.llm.language import fit_languages, predicted_language
+from storyloom.llm.lexical_search import rank_documents
 from storyloom.llm.packing import pack
 from storyloom.llm.quality import base_failed, fit_rules, measure_texts, verdict
 from storyloom.llm.sharding import shard_documents
@@ -21,6 +22,7 @@ from storyloom.llm.suffix_dedup import cut_passages, repeated_passages
 from storyloom.llm.texts import map_texts
 from storyloom.llm.token_files import ids_checksum, read_token_files, write_token_files
 from storyloom.llm.tokens import read_tokenizer, word_ids
+from storyloom.llm.vector_search import nearest_vectors
 from storyloom.llm.warc import read_archive, resolve_revisits, write_archive
 from storyloom.session import scratch_path
 from storyloom.sources.tables import table_path
@@ -141,3 +143,15 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return rank_documents(
+        read(spark, folder, "documents"), "doc_id", "text", read(spark, folder, "benchmark"), "item_id", "text"
+    )
+
+
+def neighbours_of_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest_vectors(read(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0)
