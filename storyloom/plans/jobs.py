@@ -25,6 +25,7 @@ from storyloom.operators import evaluate as ev
 from storyloom.operators import features as fe
 from storyloom.operators import kmeans as km
 from storyloom.operators import project as pj
+from storyloom.operators import seeding as se
 from storyloom.operators import stories as st
 from storyloom.operators import summary as su
 from storyloom.operators import topics as tp
@@ -42,6 +43,8 @@ WEEKS_END = "2021-01-03"
 SAMPLE_SIZE = 200
 N_CLUSTERS = 20
 N_STARTS = 10
+N_TOPICS = 10
+N_SUBTOPICS = 3
 MAX_ROUNDS = 300
 SPHERICAL_SWEEP_ROUNDS = 50
 SWEEP_KS = list(range(50, 1001, 50))
@@ -467,18 +470,34 @@ def pca_explained_variance(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- topics -------------------------------------------------------------------
 
+def _corpus_topics(spark: SparkSession, folder: str) -> tp.TopicModel:
+    counts = fe.term_counts(_corpus_articles(spark, folder)).withColumnRenamed("count", "weight")
+    return tp.fit_topics(counts, N_TOPICS)
+
+
 def lda_topics_unigram(spark: SparkSession, folder: str) -> DataFrame:
-    arts = _corpus_articles(spark, folder)
-    docs = arts.select("id", tx.tokens(F.col("nouns")).alias("terms"))
-    return tp.lda_topics(docs, k=10, n_words=7, passes=10, seed=0)
+    """The seven heaviest terms of each of ten topics of the whole corpus."""
+    return tp.topic_terms(_corpus_topics(spark, folder))
 
 
 def discover_topics_lda(spark: SparkSession, folder: str) -> DataFrame:
+    """The seven heaviest terms and term pairs of each of ten topics of a day."""
     day = sm.articles_of_day(tb.scan_tagged(spark, folder), NEWS_DAY)
-    docs = fe.by_article(day.select("id", "nouns")).select(
-        "id", fe.ngram_terms("nouns", 2).alias("terms")
-    )
-    return tp.lda_topics(docs, k=10, n_words=7, passes=10, seed=0)
+    counts = fe.ngram_counts(fe.by_article(day.select("id", "nouns")))
+    return tp.topic_terms(tp.fit_topics(counts.select("id", "term", F.col("count").alias("weight")), N_TOPICS))
+
+
+def weekly_topic_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each week's news belongs to each of ten topics of the whole corpus."""
+    weeks = _dated(spark, folder).select("id", F.trunc("day", "week").alias("week_monday"))
+    return tp.topic_shares(_corpus_topics(spark, folder), weeks, "week_monday")
+
+
+def story_subtopics(spark: SparkSession, folder: str) -> DataFrame:
+    """Three topics within each of a day's stories, with their five heaviest terms."""
+    corpus, clustering = _fixed(spark, folder)
+    weights = corpus.weights.join(clustering.assignments.select("id", "cluster"), "id")
+    return tp.topic_terms(tp.fit_topics(weights, N_SUBTOPICS, ["cluster"]), 5, ["cluster"])
 
 
 # -- whole-corpus and per-day clustering --------------------------------------
@@ -493,6 +512,12 @@ def corpus_story_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.assignments.select("id", "cluster", "distance")
 
 
+def spread_seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Random starting articles for k-means over the whole corpus that lie far apart."""
+    corpus = sm.build_corpus(tb.scan_tagged(spark, folder).select("id", "date", "title", "nouns"))
+    return se.spread_seeds(corpus.xv, corpus.dv, N_CLUSTERS)
+
+
 def silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
     corpus, clustering = _corpus_clusters(spark, folder)
     sample = ev.sample_ids(corpus.dv, SILHOUETTE_SAMPLE)
