@@ -7,6 +7,8 @@ on the executors and need no Python worker.
 
 from __future__ import annotations
 
+from html.entities import html5, name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,9 +38,18 @@ _HIDDEN = (
     rf"|<script\b{_REST}.*?</script\s*>"
     rf"|<style\b{_REST}.*?</style\s*>"
 )
-_LINK = rf"<a(?:>|\s{_REST}).*?</a\s*>"
+_LINK = rf"<a(?:>|[\s/]{_REST}).*?</a\s*>"
 _MARKUP = rf"(?is){_HIDDEN}|{_LINK}|<[a-z/!?]{_REST}"
 
+# Named character references that came with HTML 5, each followed by its text.
+# An ampersand stays escaped, since the older names are decoded afterwards.
+_HTML5_NAMES = "\x01".join(
+    f"{name[:-1]}\x02{text.replace('&', '&amp;')}"
+    for name, text in html5.items()
+    if name.endswith(";") and name[:-1] not in name2codepoint
+)
+_HTML5_NAMED = f"&(?!(?:{'|'.join(name2codepoint)});)([a-zA-Z][a-zA-Z0-9]*);"
+
 # Numeric character references beyond the last code point.
 _NO_CHARACTER = (
     r"&#[xX]0*+(?:[0-9a-fA-F]{7,}|[2-9a-fA-F][0-9a-fA-F]{5}|1[1-9a-fA-F][0-9a-fA-F]{4})"
@@ -53,6 +64,11 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 # Unicode-aware white space, used to split noun strings into words.
 WHITESPACE = r"(?U)[\s\x{1c}-\x{1f}]+"
 
+# Particles that follow a Korean noun.  One of CASES may be followed by one of TOPICS.
+PARTICLES = ["이", "가", "을", "를"]
+CASES = ["에", "에서", "에게", "와", "과", "로", "으로", "까지", "부터"]
+TOPICS = ["은", "는", "의", "도", "만"]
+
 # Hangul syllables; a word containing one is reduced to its lexicon prefix.
 HANGUL_SYLLABLE = "[가-힣]"
 
@@ -80,19 +96,29 @@ def strip_text_prefix_legacy(c: Column) -> Column:
     return F.when(body.contains(TEXT_PREFIX), F.substring(body, 8, 2147483647)).otherwise(body)
 
 
+def _bind(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often the body reads it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def strip_related_blocks(c: Column) -> Column:
     """Delete the first related-articles block, and search the result again, until none is left.
 
     Blocks cross lines and do not nest; an opener without a closer after it
-    stays.  A deletion can join the ends of a new block.  Each deletion takes
-    away two underscores at least, which bounds the number of searches.
+    stays, with all that follows.  One pass deletes all blocks of a text.  Only
+    where a deletion has joined the ends of a new block is the text searched
+    again, at most once for each closer that is left.
     """
-    first = "(?s)^(.*?)" + _java_quote(RELATED_OPEN) + ".*?" + _java_quote(RELATED_CLOSE)
-    marks = F.length(c) - F.length(F.replace(c, F.lit("_"), F.lit("")))
-    searches = F.when(c.contains(RELATED_OPEN), F.floor(marks / 2)).otherwise(0).cast("int")
-    return F.aggregate(
-        F.array_repeat(F.lit(0), searches), c, lambda text, _: F.regexp_replace(text, first, "$1")
-    )
+    opener, closer = _java_quote(RELATED_OPEN), _java_quote(RELATED_CLOSE)
+    block = f"(?s){opener}.*?{closer}|({opener}.*)"
+
+    def again(text: Column) -> Column:
+        rest = F.when(text.contains(RELATED_OPEN), F.substring(text, F.instr(text, RELATED_OPEN), F.length(text)))
+        closers = (F.length(rest) - F.length(F.replace(rest, F.lit(RELATED_CLOSE), F.lit("")))) / len(RELATED_CLOSE)
+        searches = F.array_repeat(F.lit(0), F.coalesce(closers, F.lit(0)).cast("int"))
+        return F.aggregate(searches, text, lambda t, _: F.regexp_replace(t, block, "$1"))
+
+    return F.when(c.contains(RELATED_OPEN), _bind(F.regexp_replace(c, block, "$1"), again)).otherwise(c)
 
 
 def drop_link_elements(c: Column) -> Column:
@@ -100,13 +126,24 @@ def drop_link_elements(c: Column) -> Column:
     return F.regexp_replace(c, rf"(?is)({_HIDDEN})|{_LINK}", "$1")
 
 
+def _decode_html5_names(c: Column) -> Column:
+    """Decode the named references that only HTML 5 knows, such as ``&check;``."""
+    names = F.str_to_map(F.lit(_HTML5_NAMES), F.lit("\x01"), F.lit("\x02"))
+
+    def decode(text: Column, name: Column) -> Column:
+        return F.replace(text, F.concat(F.lit("&"), name, F.lit(";")), names[name])
+
+    found = F.filter(F.array_distinct(F.regexp_extract_all(c, F.lit(_HTML5_NAMED), 1)), lambda n: names[n].isNotNull())
+    return F.when(c.rlike(_HTML5_NAMED), F.aggregate(found, c, decode)).otherwise(c)
+
+
 def decode_entities(c: Column) -> Column:
     """Decode numeric and named HTML character references.
 
     ``&amp`` without its semicolon is completed first, as browsers do.  A
     number that names no character becomes U+FFFD.
     """
-    known = F.regexp_replace(F.replace(c, F.lit("&apos;"), F.lit("&#39;")), _NO_CHARACTER, "\ufffd")
+    known = F.regexp_replace(_decode_html5_names(c), _NO_CHARACTER, "\ufffd")
     fixed = F.regexp_replace(known, "&amp(?!;)", "&amp;")
     return F.call_function(
         "reflect",
@@ -153,6 +190,12 @@ def split_words(c: Column) -> Column:
     return F.filter(F.split(c, WHITESPACE), lambda w: w != "")
 
 
+def strip_particle(word: Column) -> Column:
+    """A word without the longest particle that ends it and leaves two or more characters."""
+    alone, case, topic = ("|".join(particles) for particles in (PARTICLES, CASES, TOPICS))
+    return F.regexp_replace(word, f"(?s)^(.{{2,}}?)(?:{alone}|{topic}|(?:{case})(?:{topic})?)\\z", "$1")
+
+
 def tokens(c: Column) -> Column:
     """Lowercased runs of two or more word characters, in order."""
     return F.regexp_extract_all(F.lower(null_as_empty(c)), F.lit(TOKEN_PATTERN), 0)

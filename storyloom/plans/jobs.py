@@ -25,13 +25,14 @@ from storyloom.operators import evaluate as ev
 from storyloom.operators import features as fe
 from storyloom.operators import kmeans as km
 from storyloom.operators import project as pj
+from storyloom.operators import related as rl
 from storyloom.operators import seeding as se
 from storyloom.operators import stories as st
 from storyloom.operators import summary as su
 from storyloom.operators import topics as tp
 from storyloom.plans import prepare as pr
 from storyloom.plans import summarize as sm
-from storyloom.session import output_dir
+from storyloom.session import output_dir, spread
 from storyloom.sources import sinks
 from storyloom.sources import tables as tb
 
@@ -59,9 +60,13 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return tb.scan_archive(spark, folder)
 
 
+def _bodies(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(_raw(spark, folder).select("id", "data", "titl"))
+
+
 def _stage(spark: SparkSession, folder: str, upto: int) -> DataFrame:
     """id and content after the first ``upto`` cleaning stages."""
-    raw = _raw(spark, folder)
+    raw = _bodies(spark, folder)
     c = tx.strip_text_prefix(F.col("data"))
     stages = [
         tx.strip_related_blocks,
@@ -105,21 +110,24 @@ def keep_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fallback_to_title(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder)
-    return cl.clean_articles(raw, "data", "titl").select("id", "plain")
+    return cl.clean_articles(_bodies(spark, folder), "data", "titl").select("id", "plain")
 
 
 def clean_article_text(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder)
-    return cl.clean_articles(raw, "data", "titl").select("id", "plain")
+    return cl.clean_articles(_bodies(spark, folder), "data", "titl").select("id", "plain")
 
 
 def extract_nouns_lexicon(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder)
-    cleaned = cl.clean_articles(raw.select("id", "data", "titl"), "data", "titl")
+    cleaned = cl.clean_articles(_bodies(spark, folder), "data", "titl")
     return cl.extract_nouns(cleaned, tb.scan_lexicon(spark, folder)).select("id", "nouns")
 
 
+def extract_nouns_without_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """Each article's words without their particles, for want of a noun dictionary."""
+    cleaned = cl.clean_articles(_bodies(spark, folder), "data", "titl")
+    return cl.extract_nouns(cleaned).select("id", "nouns")
+
+
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     tagged = tb.scan_tagged(spark, folder).select("id", "nouns")
     return cl.remove_stopwords(tagged, tb.scan_stopwords(spark, folder))
@@ -239,7 +247,7 @@ def _corpus_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_nouns(spark: SparkSession, folder: str) -> DataFrame:
-    return fe.tokenize(_corpus_articles(spark, folder))
+    return fe.tokenize(spread(tb.scan_tagged(spark, folder).select("id", "nouns")))
 
 
 def term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -408,7 +416,7 @@ def export_cluster_csv(spark: SparkSession, folder: str) -> DataFrame:
     summary = attach_clusters(spark, folder)
     path = output_dir(spark, "assignments-csv")
     sinks.export_assignments(summary, path)
-    return spark.read.option("header", True).option("escape", '"').schema(
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).schema(
         "Cluster int, Topic string, Title string"
     ).csv(path)
 
@@ -555,6 +563,17 @@ def daily_story_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def story_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every article's story, where stories go on from one day's clusters to the next."""
+    _, weights, assignments = _daily_stories(_dated(spark, folder, "nouns"))
+    return st.story_timeline(weights, assignments)
+
+
+def related_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar articles of the past week for each article."""
+    return rl.related_articles(tfidf_weights(spark, folder), tb.scan_tagged(spark, folder))
+
+
 def source_story_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and source: its share of the articles, and the stories it covered."""
     _, _, assignments = _daily_stories(_dated(spark, folder, "nouns"))

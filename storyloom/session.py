@@ -83,3 +83,12 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
         .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key)
         .drop(key)
     )
+
+
+def spread(df: DataFrame, key: str = "id") -> DataFrame:
+    """Deal rows over all cores where the scan has fewer partitions, as one small file does.
+
+    Larger inputs come in enough partitions and are not shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)

@@ -7,6 +7,7 @@ from the cleaning and weighting rules, worked out by hand.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from storyloom.operators import archive as ar
 from storyloom.operators import clean as cl
 from storyloom.operators import features as fe
 from storyloom.operators import kmeans as km
+from storyloom.sources.tables import scan_archive, scan_lexicon
 
 CLEANING = [
     ("제목", "text://<p>정부 발표</p>", "정부 발표"),
@@ -158,3 +160,45 @@ def test_kmeans_of_only_empty_articles_keeps_every_article(spark):
     seeds = km.first_seeds(dv, 2, [])
     result = km.kmeans(xv, dv, seeds, [], km.EUCLIDEAN, 10, rounds=1).assignments.collect()
     assert sorted((r["id"], r["cluster"], r["distance"]) for r in result) == [(0, 0, 0.0), (1, 0, 0.0)]
+
+
+def test_nouns_are_the_same_with_a_small_and_a_large_lexicon(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.01"
+    cleaned = cl.clean_articles(scan_archive(spark, folder), "data", "titl").select("id", "plain")
+    small = cl.extract_nouns(cleaned, scan_lexicon(spark, folder))
+    assert "Exchange" not in small._jdf.queryExecution().executedPlan().toString()
+    rows = {r["id"]: r["nouns"] for r in small.select("id", "nouns").collect()}
+    monkeypatch.setattr(cl, "LEXICON_IN_PLAN", 10)
+    joined = cl.extract_nouns(cleaned, scan_lexicon(spark, folder)).select("id", "nouns").collect()
+    assert rows == {r["id"]: r["nouns"] for r in joined}
+
+
+def test_nouns_without_a_lexicon_lose_one_particle(spark):
+    cases = {
+        "정부가 학교에서는 회의를 쓴다 물이 AI도 News": "정부 학교 회의 쓴다 물이 AI News",
+        "서울까지만 나라로는은 으로부터의 AB를  부산에게도\t가가": "서울 나라로는 으로 AB 부산 가가",
+        "": "", None: "",
+    }
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(cases)], "id long, plain string")
+    got = [r["nouns"] for r in cl.extract_nouns(df).orderBy("id").collect()]
+    assert got == list(cases.values())
+
+
+def test_long_pages_of_separators_are_cleaned_in_time(spark):
+    # Made-up pages: separator lines after an unclosed opener, stray closers, unclosed openers.
+    pages = [tx.RELATED_OPEN + "_" * 1_000_000, tx.RELATED_CLOSE * 90_000 + tx.RELATED_OPEN, tx.RELATED_OPEN * 80_000]
+    df = spark.createDataFrame([(p,) for p in pages], "c string").repartition(1)
+    start = time.monotonic()
+    assert sorted(r[0] for r in df.select(tx.strip_related_blocks(F.col("c"))).collect()) == sorted(pages)
+    assert time.monotonic() - start < 10
+
+
+def test_html5_names_and_slashed_links(spark):
+    cases = {
+        "a&check;b &lsqb;x&rsqb; &comma;&amp;check;&AMP;lt;&nosuch; &NotEqualTilde;": "a✓b [x] ,&check;&lt;&nosuch; ≂̸",
+        "<a/href='y'>z</a>w<article>v</article>": "wv",
+    }
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, c string")
+    assert [r[0] for r in df.orderBy("i").select(tx.extract_html_text(F.col("c"))).collect()] == list(cases.values())
+    links = df.filter("i = 1").select(tx.drop_link_elements(F.col("c"))).first()[0]
+    assert links == "w<article>v</article>"
