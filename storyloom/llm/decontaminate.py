@@ -239,5 +239,5 @@ def remove_items(
         )
 
     joined = df.join(hits, df[key] == hits["_key"], "left")
-    kept = joined.filter(F.coalesce("_share", F.lit(0.0)) <= max_share)
-    return kept.withColumn(text, cut(F.col(text), F.col("_spans"))).select(df.columns)
+    kept = joined.filter(F.coalesce(hits["_share"], F.lit(0.0)) <= max_share)
+    return kept.select(*[cut(df[c], hits["_spans"]).alias(c) if c == text else df[c] for c in df.columns])

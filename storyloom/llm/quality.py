@@ -23,13 +23,14 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Labelled texts that a list is learned from, about.
 FIT_ROWS = 20_000
-# Measures that do not depend on a text's length, as Spark expressions.
+# Measures that do not depend on a text's length, as Spark expressions.  They
+# are null for a text without words, which no condition on them then covers.
 MEASURES = {
     "n_words": "n_words",
-    "word_length": "word_chars / n_words",
-    "symbols_per_word": "n_symbols / n_words",
-    "duplicate_lines_per_word": "n_dup_lines / n_words",
-    "repeated_share": "n_repeat_words / n_words",
+    "word_length": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "duplicate_lines_per_word": "try_divide(n_dup_lines, n_words)",
+    "repeated_share": "try_divide(n_repeat_words, n_words)",
 }
 
 
@@ -90,7 +91,7 @@ def covers(rule: Rule, values: dict[str, np.ndarray]) -> np.ndarray:
 def grow(values: dict[str, np.ndarray], bad: np.ndarray, candidates: Rule) -> Rule:
     """Add the condition with the largest information gain until no good text is covered."""
     rule, covered = [], np.ones(len(bad), bool)
-    while (~bad & covered).any() and len(rule) < 4:
+    while (~bad & covered).any():
         p0, n0 = (bad & covered).sum(), (~bad & covered).sum()
         best, gain, kept = None, 1e-9, covered
         for condition in candidates:
@@ -112,7 +113,7 @@ def worth(rule: Rule, values: dict[str, np.ndarray], bad: np.ndarray) -> float:
 
 
 def learn_rules(
-    values: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.8, max_rules: int = 12
+    values: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.8
 ) -> list[Rule]:
     """Rules that single out bad texts, in the order they were learned.
 
@@ -128,7 +129,7 @@ def learn_rules(
     ] if len(bad) else []
     rules: list[Rule] = []
     left = np.ones(len(bad), bool)
-    while len(rules) < max_rules and (bad & left & ~held).any():
+    while (bad & left & ~held).any():
         seen, unseen = left & ~held, left & held
         rule = grow({k: v[seen] for k, v in values.items()}, bad[seen], candidates)
         check = {k: v[unseen] for k, v in values.items()}

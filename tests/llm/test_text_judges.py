@@ -128,3 +128,10 @@ def test_urls(spark):
     for row, expected in zip(sorted(rows), urls.values()):
         assert tuple(row)[1:4] == expected[:3]
         assert row["verdict"] == expected[3] or (expected[3] is None and row["verdict"] in ("allow", "block"))
+
+
+def test_two_sided_rules_leave_texts_without_words_alone(spark):
+    rule = [quality.Condition("word_length", True, 3.0), quality.Condition("word_length", False, 9.0)]
+    df = spark.createDataFrame([(1, None), (2, " \n "), (3, "four five"), (4, "one two")], "doc_id long, text string")
+    judged = quality.measure_texts(df, "doc_id", "text").withColumn("kept", quality.verdict([rule]))
+    assert {r["doc_id"]: r["kept"] for r in judged.collect()} == {1: True, 2: True, 3: False, 4: True}
