@@ -53,6 +53,14 @@ def cluster_term_weights(weights: DataFrame, assignments: DataFrame,
     )
 
 
+def cluster_centroids(weights: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The mean vector of each cluster's members, empty articles included, and their number."""
+    sizes = assignments.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_members"))
+    mean = F.col("weight") / F.col("n_members")
+    totals = cluster_term_weights(weights, assignments).join(maybe_broadcast(sizes), "cluster")
+    return totals.select("cluster", "term", mean.alias("weight"), "n_members").where(F.col("weight") != 0)
+
+
 def ranked_terms(totals: DataFrame, value: str, n: int, by: list[str] | None = None,
                  decimals: int | None = None) -> DataFrame:
     """The n heaviest terms of each cluster: (by..., cluster, rank, term, value)."""

@@ -337,16 +337,7 @@ def spherical_kmeans_pruned(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_centroids(spark: SparkSession, folder: str) -> DataFrame:
     corpus, clustering = _fixed(spark, folder)
-    members = clustering.assignments.select("id", "cluster")
-    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_members"))
-    sums = corpus.xv.join(members, "id").groupBy("cluster", "term").agg(
-        F.sum("weight").alias("s")
-    )
-    return (
-        sums.join(F.broadcast(sizes), "cluster")
-        .select("cluster", "term", (F.col("s") / F.col("n_members")).alias("weight"), "n_members")
-        .where(F.col("weight") != 0)
-    )
+    return su.cluster_centroids(corpus.xv, clustering.assignments)
 
 
 def centroid_distances(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,9 +407,7 @@ def export_cluster_csv(spark: SparkSession, folder: str) -> DataFrame:
     summary = attach_clusters(spark, folder)
     path = output_dir(spark, "assignments-csv")
     sinks.export_assignments(summary, path)
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).schema(
-        "Cluster int, Topic string, Title string"
-    ).csv(path)
+    return sinks.read_assignments(spark, path)
 
 
 def cluster_report_lines(spark: SparkSession, folder: str) -> DataFrame:
