@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyloom.llm.ordering import with_rank
-from storyloom.session import scratch_path
+from storyloom.session import maybe_broadcast, scratch_path
 
 BITS = 4
 
@@ -49,14 +49,20 @@ def hilbert_index(cell: tuple[int, ...], bits: int) -> int:
     return index
 
 
-def as_number(df: DataFrame, column: str) -> Column:
-    """A number in the column's own order; text counts by its first six bytes, null as -1."""
-    if dict(df.dtypes)[column] == "string":
-        head = F.rpad(F.hex(F.substring(F.col(column).cast("binary"), 1, 6)), 12, "0")
-        value = F.conv(head, 16, 10).cast("double")
-    else:
-        value = F.col(column).cast("double")
-    return F.coalesce(value, F.lit(-1.0))
+def with_numbers(df: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Add a number for each dimension, in its own order: _d0, _d1 and so on; null gives -1.
+
+    Text counts by its rank among the column's distinct values.
+    """
+    for i, column in enumerate(dimensions):
+        number = F.col(column)
+        if dict(df.dtypes)[column] == "string":
+            values = df.select(F.col(column).alias("_value")).filter("_value IS NOT NULL").distinct()
+            ranked, _ = with_rank(values, ["_value"], "_place")
+            df = df.join(maybe_broadcast(ranked), df[column] == ranked["_value"], "left")
+            number = F.col("_place")
+        df = df.withColumn(f"_d{i}", F.coalesce(number.cast("double"), F.lit(-1.0))).drop("_value", "_place")
+    return df
 
 
 def hilbert_shards(
@@ -72,16 +78,13 @@ def hilbert_shards(
     Pass narrow rows: all columns of ``df`` are sorted along.
     """
     levels = 1 << bits
-    numbers = [as_number(df, c).alias(f"d{i}") for i, c in enumerate(dimensions)]
+    numbers = [f"_d{i}" for i in range(len(dimensions))]
+    df = with_numbers(df, dimensions)
     steps = [i / levels for i in range(1, levels)]
-    cuts = (
-        df.select(*numbers)
-        .agg(*[F.percentile_approx(f"d{i}", steps, 10_000) for i in range(len(dimensions))])
-        .first()
-    )
+    cuts = df.agg(*[F.percentile_approx(number, steps, 10_000) for number in numbers]).first()
     cell = F.lit(0)
-    for number, bounds in zip([as_number(df, c) for c in dimensions], cuts):
-        level = reduce(lambda a, b: a + b, [(number > b).cast("int") for b in bounds or []], F.lit(0))
+    for number, bounds in zip(numbers, cuts):
+        level = reduce(lambda a, b: a + b, [(F.col(number) > b).cast("int") for b in bounds or []], F.lit(0))
         cell = cell * levels + level
     n = len(dimensions)
     cells = [
@@ -90,7 +93,7 @@ def hilbert_shards(
     ]
     curve = F.expr(f"array({','.join(str(hilbert_index(c, bits)) for c in cells)})")
     placed = df.withColumn("_cell", cell).withColumn("_curve", F.get(curve, F.col("_cell")))
-    ranked, total = with_rank(placed.drop("_cell"), ["_curve", key], "_rank")
+    ranked, total = with_rank(placed.drop("_cell", *numbers), ["_curve", key], "_rank")
     shard = F.expr(f"_rank * {n_shards} div {max(total, 1)}")
     first = F.expr(f"(shard * {total} + {n_shards - 1}) div {n_shards}")
     return (

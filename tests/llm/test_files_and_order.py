@@ -191,3 +191,11 @@ def test_rank_with_ties_and_nulls(spark):
     assert n == 500
     assert [(r["id"], r["v"]) for r in ranked.orderBy("rank").collect()] == expected
     assert sorted(r["rank"] for r in ranked.collect()) == list(range(500))
+
+
+def test_shards_follow_texts_that_begin_alike(spark):
+    rows = [(i, f"https://www.example.org/{i % 16:02}", (i * 7) % 640) for i in range(640)] + [(640, None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    shards = sharding.hilbert_shards(df, ["source", "size"], "doc_id", 16).toPandas()
+    assert list(shards.columns) == ["doc_id", "source", "size", "shard", "slot"] and len(shards) == 641
+    assert shards.groupby("shard")["source"].nunique().max() <= 6
