@@ -66,8 +66,24 @@ class RunLengthIndex:
             length += going
         return length
 
-    def repeats(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Stretches covered by strings of ``length`` that also start elsewhere: text, start, end."""
+    def _drop_first(self, repeated: np.ndarray, length: int) -> None:
+        """Unmark the first start of each string that repeats.
+
+        Two strings are equal if their beginnings and their ends are, as long
+        as both together cover them.
+        """
+        place = np.flatnonzero(repeated)
+        if len(place):
+            depth, rank = max((level for level in self.levels if level[0] <= length), key=lambda level: level[0])
+            string = rank[place].astype(np.int64) * len(rank) + rank[place + length - depth]
+            repeated[place[np.unique(string, return_index=True)[1]]] = False
+
+    def repeats(self, length: int, keep_first: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Stretches covered by strings of ``length`` that also start elsewhere: text, start, end.
+
+        With ``keep_first``, only strings that also start earlier count; their
+        ``length`` must be 7 or more.
+        """
         match = self._match(self.sample, self.neighbour)
         long = match >= length
         change = np.zeros(len(self.symbols) + 1, np.int64)
@@ -81,6 +97,8 @@ class RunLengthIndex:
         inside[self.starts[fits]] += 1
         np.add.at(inside, self.starts[fits] + self.sizes[fits] - length + 1, -1)
         repeated &= np.cumsum(inside)[: len(self.symbols)] > 0
+        if keep_first:
+            self._drop_first(repeated, length)
         edge = np.flatnonzero(np.diff(np.r_[False, repeated, False].astype(np.int8)))
         first, last = edge[::2], edge[1::2] - 1
         text = np.searchsorted(self.starts, first, "right") - 1

@@ -98,33 +98,47 @@ def pieces(texts: DataFrame, length: int, anchor: int) -> DataFrame:
     return texts.select("a", "b", "text").mapInArrow(run, schema)
 
 
-def index_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Repeats among pieces, which come sorted by anchor: anchor, digest, from, to."""
-    held: list[tuple[int, int, int, bytes]] = []
+def index_repeats(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """Repeats among pieces, which come sorted by anchor: text, from, to.
 
-    def found() -> pa.RecordBatch:
-        piece, start, end = RunLengthIndex([h[3] for h in held]).repeats(length)
-        single = np.array([h[2] for h in held])[piece] == 1
-        keys = np.array([h[:2] for h in held], np.int64)[piece[single]]
-        columns = [keys[:, 0], keys[:, 1], start[single], end[single]]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in columns], names=["anchor", "digest", "from", "to"]
-        )
+    A piece comes with its anchor, text and place, and the number of its copies.
+    """
+    held: list[tuple[int, int, int, int, bytes]] = []
 
-    size = 0
+    def found() -> pa.RecordBatch:
+        # In the order of the corpus, so that of equal strings the first comes first.
+        held.sort(key=lambda h: h[1:3])
+        piece, start, end = RunLengthIndex([h[4] for h in held]).repeats(length, keep_first)
+        if not keep_first:
+            # Every copy of a piece that has any is a repeat as a whole.
+            single = np.array([h[3] for h in held])[piece] == 1
+            piece, start, end = piece[single], start[single], end[single]
+        text, place = np.array([h[1:3] for h in held], np.int64)[piece].T
+        columns = [text, place + start, place + end]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "from", "to"])
+
+    size, anchor = 0, None
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if size >= INDEX_BYTES and row[0] != held[-1][0]:
+            if size >= INDEX_BYTES and row[0] != anchor:
                 yield found()
                 held, size = [], 0
+            anchor = row[0]
             held.append(row)
-            size += len(row[3])
+            size += len(row[4])
     if held:
         yield found()
 
 
-def repeated_spans(texts: DataFrame, length: int, anchors: tuple[float, ...] = ANCHORS) -> DataFrame:
-    """(a, b, from, to) for stretches covered by strings that also start elsewhere; may overlap."""
+def repeated_spans(
+    texts: DataFrame, length: int, keep_first: bool = False, anchors: tuple[float, ...] = ANCHORS
+) -> DataFrame:
+    """(a, from, to) for stretches covered by strings that also start elsewhere; may overlap.
+
+    ``texts`` holds parts of texts: the text's key a, the place b where the
+    part begins, and its bytes.  With ``keep_first``, only strings that also
+    start earlier count, in the order of a and place.
+    """
     spark = texts.sparkSession
 
     def stored(df: DataFrame, name: str) -> DataFrame:
@@ -143,7 +157,6 @@ def repeated_spans(texts: DataFrame, length: int, anchors: tuple[float, ...] = A
         .select("anchor", F.expr("equal AND NOT inner").alias("equal"))
     )
     shared = stored(cut.join(shared, "anchor").drop("again"), "shared-pieces")
-    whole = shared.filter("equal").select("a", "b", F.col("start").alias("from"), F.expr("start + size AS to"))
 
     different = shared.filter("NOT equal")
     folded = different.groupBy("anchor", "digest").agg(
@@ -154,8 +167,11 @@ def repeated_spans(texts: DataFrame, length: int, anchors: tuple[float, ...] = A
     )
     bodies = stored(
         texts.join(wanted, ["a", "b"])
-        .select("text", F.explode("piece").alias("p"))
-        .select("p.anchor", "p.digest", "p.n", F.expr("substring(text, int(p.start) + 1, int(p.size))").alias("text")),
+        .select("a", "b", "text", F.explode("piece").alias("p"))
+        .select(
+            "p.anchor", "p.digest", "p.n", "a", F.expr("b + p.start AS b"),
+            F.expr("substring(text, int(p.start) + 1, int(p.size))").alias("text"),
+        ),
         "piece-texts",
     )
     crowded = bodies.groupBy("anchor").count().filter(F.col("count") > ANCHOR_PIECES).select("anchor")
@@ -163,22 +179,23 @@ def repeated_spans(texts: DataFrame, length: int, anchors: tuple[float, ...] = A
     more = len(anchors) > 1 and bool(crowded.head(1))
     small = bodies.join(crowded, "anchor", "left_anti") if more else bodies
     found = (
-        small.repartition("anchor")
+        small.select("anchor", "a", "b", "n", "text")
+        .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(
-            lambda batches: index_repeats(batches, length),
-            "anchor long, digest long, `from` long, `to` long",
-        )
-        .union(
-            bodies.filter("n > 1").select("anchor", "digest", F.lit(0), F.octet_length("text").cast("long"))
-        )
+        .mapInArrow(lambda batches: index_repeats(batches, length, keep_first), "a long, `from` long, `to` long")
     )
     if more:
-        rest = bodies.join(crowded, "anchor", "left_semi")
-        keyed = rest.select(F.col("anchor").alias("a"), F.col("digest").alias("b"), "text")
-        found = found.union(repeated_spans(keyed, length, anchors[1:]))
-    placed = different.join(found, ["anchor", "digest"])
-    return whole.union(placed.select("a", "b", F.expr("start + `from`"), F.expr("start + `to`")))
+        rest = bodies.join(crowded, "anchor", "left_semi").select("a", "b", "text")
+        found = found.union(repeated_spans(rest, length, keep_first, anchors[1:]))
+
+    copied = bodies.filter("n > 1").select("anchor", "digest", F.expr("struct(a, b) AS first"))
+    if keep_first:
+        equal = shared.filter("equal").groupBy("anchor", "digest")
+        copied = copied.union(equal.agg(F.min(F.expr("struct(a, b + start AS b)")).alias("first")))
+        copies = shared.join(copied, ["anchor", "digest"]).filter("a != first.a OR b + start != first.b")
+    else:
+        copies = different.join(copied, ["anchor", "digest"], "left_semi").unionByName(shared.filter("equal"))
+    return found.union(copies.select("a", F.expr("b + start"), F.expr("b + start + size")))
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -191,12 +208,16 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_passages(df: DataFrame, key: str, text: str, length: int = LENGTH) -> DataFrame:
+def repeated_passages(
+    df: DataFrame, key: str, text: str, length: int = LENGTH, keep_first: bool = False
+) -> DataFrame:
     """The key, text as bytes, and ``spans`` of every row: what a repeated string covers.
 
     A byte is covered if a string of ``length`` bytes around it also starts
     anywhere else, in the same text or another; all occurrences count, the
-    first too.  ``spans`` holds (from, to) in bytes, unsorted and overlapping;
+    first too.  With ``keep_first`` the string must also start earlier, in a
+    text with a smaller key or before in the same one, so that one copy of
+    everything stays; ``length`` is then 7 or more.  ``spans`` holds (from, to) in bytes, unsorted and overlapping;
     it is null where nothing repeats.  ``key`` must be a unique integer.  A
     null text is empty, and texts shorter than ``length`` never repeat.
     """
@@ -204,7 +225,7 @@ def repeated_passages(df: DataFrame, key: str, text: str, length: int = LENGTH)
         F.col(key).cast("long").alias("a"), F.lit(0).cast("long").alias("b"),
         F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"),
     )
-    spans = repeated_spans(rows, length).groupBy("a").agg(
+    spans = repeated_spans(rows, length, keep_first).groupBy("a").agg(
         F.collect_list(F.struct("from", "to")).alias("spans")
     )
     return rows.drop("b").join(spans, "a", "left").withColumnRenamed("a", key)

@@ -30,41 +30,46 @@ def made_up_texts(seed: int) -> list[str | None]:
     return texts
 
 
-def covered(texts: list[bytes], length: int) -> list[np.ndarray]:
+def covered(texts: list[bytes], length: int, keep_first: bool = False) -> list[np.ndarray]:
     count = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    if keep_first:
+        count = Counter()
     out = []
     for t in texts:
         mask = np.zeros(len(t), bool)
         for i in range(len(t) - length + 1):
+            count[t[i : i + length]] += keep_first
             if count[t[i : i + length]] > 1:
                 mask[i : i + length] = True
         out.append(mask)
     return out
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
 @pytest.mark.parametrize("alphabet", [b"ab", b"abcdefgh\x00\xff"])
-def test_index_finds_all_repeats(alphabet):
+def test_index_finds_all_repeats(alphabet, keep_first):
     rng = random.Random(3)
-    for length in (1, 3, 8, 20):
+    for length in (7, 8, 13, 20, 30) if keep_first else (1, 3, 8, 20):
         for _ in range(25):
             texts = [bytes(rng.choices(alphabet, k=rng.randint(0, 60))) for _ in range(6)]
             texts += [b"a" * 70, texts[0] + b"ab" * 20 + texts[0]]
             got = [np.zeros(len(t), bool) for t in texts]
-            for text, start, end in zip(*RunLengthIndex(texts).repeats(length)):
+            for text, start, end in zip(*RunLengthIndex(texts).repeats(length, keep_first)):
                 got[text][start:end] = True
-            assert all((g == w).all() for g, w in zip(got, covered(texts, length)))
+            assert all((g == w).all() for g, w in zip(got, covered(texts, length, keep_first)))
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
 @pytest.mark.parametrize("crowd", [5_000, 1])
-def test_repeated_passages_match_brute_force(spark, monkeypatch, crowd):
+def test_repeated_passages_match_brute_force(spark, monkeypatch, crowd, keep_first):
     monkeypatch.setattr(suffix_dedup, "ANCHOR_PIECES", crowd)
     texts = made_up_texts(1)
     df = spark.createDataFrame([(i, t, "x", 1, 2) for i, t in enumerate(texts)], SCHEMA)
-    passages = suffix_dedup.repeated_passages(df, "doc_id", "text", length=40)
+    passages = suffix_dedup.repeated_passages(df, "doc_id", "text", 40, keep_first)
     got = {r[0]: tuple(r)[1:] for r in suffix_dedup.cut_passages(passages, "doc_id").collect()}
     raw = [(t or "").encode() for t in texts]
     assert len(got) == len(texts)
-    for i, (text, mask) in enumerate(zip(raw, covered(raw, 40))):
+    for i, (text, mask) in enumerate(zip(raw, covered(raw, 40, keep_first))):
         kept = bytes(np.frombuffer(text, np.uint8)[~mask])
         spans = int((np.diff(np.r_[0, mask.astype(int)]) == 1).sum())
         assert got[i] == (len(text), int(mask.sum()), spans, hashlib.sha256(kept).hexdigest()), i
