@@ -24,6 +24,7 @@ from storyloom.operators import clean as cl
 from storyloom.operators import evaluate as ev
 from storyloom.operators import features as fe
 from storyloom.operators import kmeans as km
+from storyloom.operators import network as nw
 from storyloom.operators import project as pj
 from storyloom.operators import related as rl
 from storyloom.operators import seeding as se
@@ -128,6 +129,12 @@ def extract_nouns_without_lexicon(spark: SparkSession, folder: str) -> DataFrame
     return cl.extract_nouns(cleaned).select("id", "nouns")
 
 
+def find_missing_nouns(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the archive uses like nouns but the noun dictionary lacks."""
+    cleaned = cl.clean_articles(_bodies(spark, folder), "data", "titl")
+    return cl.missing_nouns(cleaned, tb.scan_lexicon(spark, folder))
+
+
 def remove_stopwords(spark: SparkSession, folder: str) -> DataFrame:
     tagged = tb.scan_tagged(spark, folder).select("id", "nouns")
     return cl.remove_stopwords(tagged, tb.scan_stopwords(spark, folder))
@@ -294,6 +301,12 @@ def weekly_top_terms(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("week_monday", "rank", "term", "count")
 
 
+def keyword_network(spark: SparkSession, folder: str) -> DataFrame:
+    """The five terms that each term of the news is most strongly tied to."""
+    arts = _corpus_articles(spark, folder)
+    return nw.keyword_network(fe.term_counts(arts), _n_docs(arts))
+
+
 # -- clustering one day ------------------------------------------------------
 
 def _day(spark: SparkSession, folder: str, weighting: str = sm.COUNT) -> sm.Corpus:
@@ -445,6 +458,19 @@ def summarize_news_cosine_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     return _summarize(spark, folder, km.COSINE, sm.TFIDF)
 
 
+def compare_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the four ways to summarize a day agree on which articles belong together."""
+    runs, names = None, []
+    for weighting, label in ((sm.COUNT, "counts"), (sm.TFIDF, "tfidf")):
+        corpus = _day(spark, folder, weighting)
+        for metric in (km.EUCLIDEAN, km.COSINE):
+            names.append(f"{metric}_{label}")
+            found = sm.cluster_fixed_seeds(corpus, N_CLUSTERS, metric, MAX_ROUNDS).assignments
+            found = found.select("id", F.col("cluster").alias(names[-1]))
+            runs = found if runs is None else runs.join(found, "id")
+    return ev.agreement(runs, names)
+
+
 # -- projection -------------------------------------------------------------
 
 def _pca(spark: SparkSession, folder: str):
@@ -558,6 +584,23 @@ def story_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return st.story_timeline(weights, assignments)
 
 
+def story_chronicle(spark: SparkSession, folder: str) -> DataFrame:
+    """Each story's course over the days: first report, sources, peak, end and keywords."""
+    counts, weights, assignments = _daily_stories(_dated(spark, folder, "nouns"))
+    timeline = km.materialize(st.story_timeline(weights, assignments), "story-timeline")
+    return st.chronicle(tb.scan_tagged(spark, folder), timeline, counts)
+
+
+def assign_archive_to_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """Every archive article with the story of its day that it fits best."""
+    counts, story_weights, assignments = _daily_stories(_dated(spark, folder, "nouns"))
+    articles = fe.by_article(prepare_daily_corpus(spark, folder).select("id", "day", "nouns"))
+    weights = fe.l2_normalize(fe.term_counts(articles, by=["day"]), by=["day"])
+    filed = st.nearest_stories(weights, articles, story_weights, assignments)
+    keywords = su.cluster_keywords(counts, assignments, by=["day"])
+    return filed.join(keywords, ["day", "cluster"], "left").select("id", "day", "cluster", "distance", "keywords")
+
+
 def related_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The five most similar articles of the past week for each article."""
     return rl.related_articles(tfidf_weights(spark, folder), tb.scan_tagged(spark, folder))

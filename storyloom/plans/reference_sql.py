@@ -22,7 +22,7 @@ _VALID = {
 _TOKENS = {
     "tokenize_nouns", "term_counts", "corpus_vocabulary", "l2_count_weights",
     "document_frequency", "tfidf_weights", "daily_top_terms", "weekly_top_terms",
-    "kmeans_single_round",
+    "kmeans_single_round", "keyword_network",
 }
 
 
