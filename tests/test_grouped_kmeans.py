@@ -65,3 +65,22 @@ def test_in_task_and_distributed_paths_agree(spark, data_dir):
         for key, (day, cluster, distance) in a.items():
             assert (day, cluster) == b[key][:2]
             assert distance == pytest.approx(b[key][2], abs=1e-6)
+
+
+def test_more_rounds_store_no_more_tables(spark, monkeypatch):
+    # Numbers on a line, as unit vectors of growing angle, whose clusters move slowly.
+    angle = np.linspace(0, np.pi / 2, 60)
+    rows = [(0, i, t, float(w)) for i, a in enumerate(angle) for t, w in (("x", np.cos(a)), ("y", np.sin(a)))]
+    x = spark.createDataFrame(rows, "g int, id long, term string, weight double")
+    xv, dv = km.prepare_vectors(x, x.select("g", "id").distinct(), ["g"])
+    seeds = km.first_seeds(dv, 3, ["g"])
+    stored, store = [], km.materialize
+    monkeypatch.setattr(km, "materialize", lambda df, name: stored.append(name) or store(df, name))
+    moved, counts = [], []
+    for rounds in (1, 6):
+        stored.clear()
+        found = km.kmeans_in_groups(xv, dv, seeds, ["g"], km.EUCLIDEAN, rounds, max_cells=0)
+        moved.append({r["id"]: r["cluster"] for r in found.collect()})
+        counts.append(len(stored))
+    assert moved[0] != moved[1]
+    assert counts[0] == counts[1]
