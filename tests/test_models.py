@@ -15,6 +15,8 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 
+from storyloom.operators import evaluate as ev
+from storyloom.operators import kmeans as km
 from storyloom.plans import jobs
 
 TOKEN = regex.compile(r"[\p{L}\p{N}_]{2,}")
@@ -162,3 +164,18 @@ def test_silhouette_example_points(spark):
     xv, dv = km.prepare_vectors(x, docs, [])
     result = ev.silhouette(xv, dv, labels).first()
     assert result["silhouette"] == pytest.approx(0.522987, abs=1e-6)
+
+
+def test_silhouette_of_many_blocks_and_runs(spark):
+    rng = np.random.default_rng(3)
+    x = rng.random((90, 5)) * (rng.random((90, 5)) < 0.6)
+    runs = np.stack([rng.integers(0, 4, 90), rng.integers(0, 9, 90)], axis=1)
+    weights = spark.createDataFrame([(int(i), f"t{j}", float(x[i, j])) for i, j in zip(*np.nonzero(x))],
+                                    "id long, term string, weight double")
+    labels = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(runs)], "id long, labels array<int>")
+    xv, dv = km.prepare_vectors(weights, labels.select("id"), [])
+    found = ev.silhouette_scores(xv, dv, labels, block=20).collect()
+    assert len(found) == 180
+    for run in (0, 1):
+        mean = np.mean([r["score"] for r in found if r["run"] == run])
+        assert mean == pytest.approx(silhouette(x, runs[:, run]), abs=1e-9)
