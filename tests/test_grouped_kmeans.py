@@ -84,3 +84,36 @@ def test_more_rounds_store_no_more_tables(spark, monkeypatch):
         counts.append(len(stored))
     assert moved[0] != moved[1]
     assert counts[0] == counts[1]
+
+
+def _vectors_of_articles(n: int, n_terms: int, k: int):
+    """Random unit vectors of five terms each, and ``k`` of them as centroids."""
+    rng = np.random.default_rng(5)
+    codes = np.concatenate([np.sort(rng.choice(n_terms, 5, replace=False)) for _ in range(n)])
+    weights = rng.random((n, 5)) + 0.1
+    weights = (weights / np.linalg.norm(weights, axis=1, keepdims=True)).ravel()
+    x = np.zeros((n, n_terms))
+    x[np.repeat(np.arange(n), 5), codes] = weights
+    return np.arange(0, 5 * n + 1, 5), codes, weights, x, x[:k].T.copy()
+
+
+@pytest.mark.parametrize("metric", [km.EUCLIDEAN])
+def test_rounds_measure_only_clusters_that_may_win(monkeypatch, metric):
+    n, k = 600, 60
+    starts, codes, weights, x, seeds = _vectors_of_articles(n, 40, k)
+    measured, ranking = [], km._ranking
+    monkeypatch.setattr(km, "_ranking", lambda dots, *rest: measured.append(dots.size) or ranking(dots, *rest))
+    labels, centroids = km._rounds(starts, codes, weights, seeds.copy(), metric, 300, None)
+    monkeypatch.undo()
+    expected, now, rounds = None, seeds, 0
+    while True:
+        new = km._nearest(starts, codes, weights, now, metric)
+        rounds += 1
+        if expected is not None and (new == expected).all():
+            break
+        expected = new
+        members = np.eye(k)[new]
+        now = km._centroids(x.T @ members, members.sum(axis=0), now, metric, None)
+    assert (labels == expected).all()
+    assert np.allclose(centroids, now)
+    assert rounds > 4 and sum(measured) < n * k * rounds / 2
