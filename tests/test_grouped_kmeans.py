@@ -117,3 +117,10 @@ def test_rounds_measure_only_clusters_that_may_win(monkeypatch, metric):
     assert (labels == expected).all()
     assert np.allclose(centroids, now)
     assert rounds > 4 and sum(measured) < n * k * rounds / 2
+
+
+def test_rounds_end_where_no_cluster_may_win():
+    # Two articles without a common term, each a cluster from the start.
+    for metric in (km.EUCLIDEAN, km.COSINE):
+        labels, centroids = km._rounds(np.arange(3), np.arange(2), np.ones(2), np.eye(2), metric, 300, None)
+        assert labels.tolist() == [0, 1] and (centroids == np.eye(2)).all()
