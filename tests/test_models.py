@@ -179,3 +179,11 @@ def test_silhouette_of_many_blocks_and_runs(spark):
     for run in (0, 1):
         mean = np.mean([r["score"] for r in found if r["run"] == run])
         assert mean == pytest.approx(silhouette(x, runs[:, run]), abs=1e-9)
+
+
+def test_silhouette_sends_articles_to_few_blocks():
+    scored, reference = ev._block_counts(200_000, 200_000, 20, 12, ev.BLOCK_ARTICLES)
+    assert scored + reference <= 26
+    # With many clusters, the sums of a block stay bounded.
+    scored, _ = ev._block_counts(200_000, 200_000, 10_500, 12, ev.BLOCK_ARTICLES)
+    assert 200_000 / scored * 10_500 <= ev.BLOCK_SUMS
