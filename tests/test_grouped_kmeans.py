@@ -124,3 +124,19 @@ def test_rounds_end_where_no_cluster_may_win():
     for metric in (km.EUCLIDEAN, km.COSINE):
         labels, centroids = km._rounds(np.arange(3), np.arange(2), np.ones(2), np.eye(2), metric, 300, None)
         assert labels.tolist() == [0, 1] and (centroids == np.eye(2)).all()
+
+
+def test_weights_of_articles_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def weight(term):
+        computed.add(1)
+        return 0.6 if term == "a" else 0.8
+
+    x = spark.createDataFrame([(i, t) for i in range(50) for t in "ab"], "id long, term string")
+    x = x.withColumn("weight", weight.asNondeterministic()("term"))
+    xv, dv = km.prepare_vectors(x, spark.range(60), [])
+    assert xv.count() == 100
+    assert sorted(round(r["nx"], 9) for r in dv.collect()) == [0.0] * 10 + [1.0] * 50
+    assert computed.value == 100
