@@ -140,3 +140,22 @@ def test_weights_of_articles_are_computed_once(spark):
     assert xv.count() == 100
     assert sorted(round(r["nx"], 9) for r in dv.collect()) == [0.0] * 10 + [1.0] * 50
     assert computed.value == 100
+
+
+def test_blocks_of_articles_get_the_same_nearest_centroids(spark):
+    x = spark.range(40).select(
+        (F.col("id") % 2).cast("int").alias("g"), "id", F.explode(F.array(*[
+            F.struct((F.col("id") * m % 7).cast("string").alias("term"), F.lit(w).alias("weight")) for m, w in ((0, 0.6), (3, 0.8))
+        ])).alias("v")).select("g", "id", "v.*").where("id % 7 != 0")
+    docs = spark.range(42).select((F.col("id") % 2).cast("int").alias("g"), "id")
+    centroids = spark.createDataFrame([(0, 1, "3", 1.0), (0, 4, "0", 0.5), (0, 4, "5", 0.5)],
+                                      "g int, cluster int, term string, weight double")
+    clusters = spark.createDataFrame([(0, 1), (0, 4), (0, 6)], "g int, cluster int")
+    xv, dv = km.prepare_vectors(x, docs, ["g"])
+    expected = {r["id"]: (r["cluster"], round(r["distance"], 6))
+                for r in km.assign(xv, dv, centroids, clusters, ["g"], km.EUCLIDEAN).collect()}
+    got = km.nearest_centroids(x, docs, centroids, clusters, ["g"], block=4).collect()
+    assert {r["id"] for r in got} == set(range(42)) and len(got) == 42
+    # The second group has no centroids.
+    assert all(r["cluster"] is None and r["distance"] is None for r in got if r["g"] == 1)
+    assert {r["id"]: (r["cluster"], round(r["distance"], 6)) for r in got if r["g"] == 0} == expected
