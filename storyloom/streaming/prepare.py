@@ -24,7 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from storyloom.operators import archive as ar
-from storyloom.plans.prepare import prepared_articles
+from storyloom.plans.prepare import store_articles
 from storyloom.sources import sinks
 from storyloom.sources.tables import ARCHIVE_SCHEMA
 
@@ -54,7 +54,7 @@ def prepare_batch(batch: DataFrame, batch_id: int, lexicon: DataFrame, path: str
     try:
         folder = batch_folder(batch_id)
         sinks.write_quarantine(ar.quarantine_rows(batch), os.path.join(quarantine_path, folder))
-        sinks.write_periods(prepared_articles(batch, lexicon, "day"), os.path.join(path, folder), "day")
+        store_articles(batch, lexicon, os.path.join(path, folder), "day")
     finally:
         batch.unpersist()
 

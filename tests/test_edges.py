@@ -147,3 +147,21 @@ def test_stream_reads_a_table_of_many_files(spark, data_dir, tmp_path, monkeypat
     scan_lexicon(spark, f"{data_dir}/sf0.001").write.parquet(str(tmp_path / "noun_lexicon.parquet"))
     monkeypatch.setattr(jobs, "output_dir", lambda _, name: str(tmp_path / name))
     assert jobs.stream_prepare_daily_corpus(spark, str(tmp_path)).count() == 20
+
+
+def test_text_is_cleaned_once(spark, data_dir, tmp_path, monkeypatch):
+    cleaned, clean = spark.sparkContext.accumulator(0), pr.cl.clean_articles
+
+    @F.udf("string")
+    def counted(text):
+        cleaned.add(1)
+        return text
+
+    monkeypatch.setattr(pr.cl, "clean_articles", lambda df, **options: clean(df, **options).withColumn(
+        "plain", counted.asNondeterministic()("plain")))
+    path = str(tmp_path / "prepared")
+    archive = made_up_archive(spark, [(i, f"202005{i % 9 + 10}") for i in range(40)])
+    pr.prepare_corpus(archive, scan_lexicon(spark, f"{data_dir}/sf0.001"), path, str(tmp_path / "bad"))
+    assert len(stored(spark, path)) == cleaned.value == 40
+    # Markup is removed from a body once, although decoding looks at the result several times.
+    assert str(tx.decode_entities(F.col("marked"))).count("marked") == 1
