@@ -159,3 +159,27 @@ def test_blocks_of_articles_get_the_same_nearest_centroids(spark):
     # The second group has no centroids.
     assert all(r["cluster"] is None and r["distance"] is None for r in got if r["g"] == 1)
     assert {r["id"]: (r["cluster"], round(r["distance"], 6)) for r in got if r["g"] == 0} == expected
+
+
+def test_stored_weights_do_not_pass_through_the_driver(spark):
+    x = spark.range(30).select(F.lit(0).alias("g"), "id", (F.col("id") % 5).cast("string").alias("term"), F.lit(1.0).alias("weight"))
+    xv, dv = km.prepare_vectors(x, x.select("g", "id"), ["g"])
+    assert xv.count() == dv.count() == 30
+    found = km.kmeans_in_groups(xv, dv, km.first_seeds(dv, 3, ["g"]), ["g"])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = found.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(found.collect()) == 30
+    sent, depth = [], None
+    for line in plan.splitlines():
+        at = len(line) - len(line.lstrip(" :+-*()0123456789"))
+        if depth is not None and at <= depth:
+            depth = None
+        if depth is None and "BroadcastExchange" in line:
+            depth = at
+        if depth is not None:
+            sent.append(line)
+    assert sent and not any(" weight#" in line or "[weight#" in line for line in sent)
